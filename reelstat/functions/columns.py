@@ -63,7 +63,7 @@ def split_fields(line: str | Column) -> Column:
     returned verbatim (the null marker is not decoded here).
     """
     ln = _col(line)
-    stripped = F.regexp_replace(ln, r"\t+\z", "")
+    stripped = F.rtrim(ln, F.lit("\t"))
     return (
         F.when(ln == F.lit(""), F.array(F.lit("")))
         .when(stripped == F.lit(""), F.array().cast(ArrayType(StringType())))
@@ -80,7 +80,7 @@ def split_list(field: str | Column) -> Column:
     gives a null list.
     """
     f = _col(field)
-    stripped = F.regexp_replace(f, r",+\z", "")
+    stripped = F.rtrim(f, F.lit(","))
     return (
         F.when(f.isNull(), F.lit(None).cast(ArrayType(StringType())))
         .when(f == F.lit(""), F.array(F.lit("")))

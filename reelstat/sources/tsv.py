@@ -77,27 +77,47 @@ def _file_check(spec: TsvFile, raw: Column) -> Column:
     return chain
 
 
-def line_check(file: Column, raw: Column) -> Column:
-    """Struct (reason, field) naming why a line is invalid; null for a valid line."""
+def line_check(file: Column, raw: Column, files: tuple[str, ...] | None = None) -> Column:
+    """Struct (reason, field) naming why a line is invalid; null for a valid line.
+
+    ``files`` limits the rules to those files (lines of other files are then
+    ``unknown_file``); a job that reads one file keeps its generated code small.
+    """
     expr = None
     for spec in TSV_FILES.values():
+        if files is not None and spec.file not in files:
+            continue
         is_file = file == F.lit(spec.file)
         branch = _file_check(spec, raw)
         expr = F.when(is_file, branch) if expr is None else expr.when(is_file, branch)
     unknown = _reason(UNKNOWN_FILE, None)
     # A valid line of a known file leaves its chain null, and the result stays null.
-    return expr.otherwise(unknown)
+    return expr.otherwise(unknown) if expr is not None else unknown
+
 
+def with_raw_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_raw_fields``, the verbatim fields of each line, computed once per line.
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+    The split is produced by a one-row generator rather than a projection.
+    Filters on the fields (the validity checks) then stay above it: the
+    optimizer cannot substitute the split expression into every predicate,
+    which would otherwise split each line once per checked field.
+    """
+    return lines.select("*", F.inline(F.array(F.struct(split_fields("line").alias(_RAW)))))
+
+
+def classify_lines(lines: DataFrame, files: tuple[str, ...] | None = None) -> DataFrame:
     """Add the raw field list and the validity check to every line.
 
     Columns added: ``_raw_fields`` (verbatim fields) and ``reason`` and
-    ``field`` (both null for a valid line).
+    ``field`` (both null for a valid line). With ``files``, only those files'
+    rules are applied (see ``line_check``).
     """
-    raw = split_fields("line")
-    checked = lines.withColumn(_RAW, raw)
-    checked = checked.withColumn(_CHECK, line_check(F.col("file"), F.col(_RAW)))
+    checked = with_raw_fields(lines)
+    # Also generated once per line, so that filters on the reason do not copy
+    # the whole rule chain into every place the reason is used.
+    check = F.struct(line_check(F.col("file"), F.col(_RAW), files).alias(_CHECK))
+    checked = checked.select("*", F.inline(F.array(check)))
     return checked.select(
         *lines.columns,
         _RAW,
@@ -137,7 +157,7 @@ def load_file(lines: DataFrame, file: str, strict: bool = False) -> DataFrame:
     row filter, so it is never pruned away.
     """
     spec = TSV_FILES[file]
-    classified = classify_lines(lines.where(F.col("file") == F.lit(file)))
+    classified = classify_lines(lines.where(F.col("file") == F.lit(file)), (file,))
     keep = _strict_guard(F.col("reason"), file) if strict else F.col("reason").isNull()
     return classified.where(keep).select("line_no", *typed_columns(spec, F.col(_RAW)))
 
