@@ -20,6 +20,47 @@ from reelstat.operators.generators import explode_known_titles
 from reelstat.sources.tables import STORED_ORDER
 
 
+# A key holding at least this share of a join's many-side rows is split.
+HOT_KEY_SUPPORT = 0.001
+# Tasks over which the rows of one hot key are spread.
+HOT_KEY_BUCKETS = 64
+
+
+def hot_key_candidates(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
+    """A superset of the keys holding at least ``support`` of the rows of ``df``.
+
+    Uses Spark's single-pass frequent-items summary: no shuffle, and the result
+    has at most about ``1 / support`` keys however large ``df`` is. It also
+    names keys that are not hot; treating those as hot only costs a bounded
+    replication of their lookup rows.
+    """
+    found = df.select(key).stat.freqItems([key], support).first()
+    return [k for k in (found[0] or []) if k is not None]
+
+
+def lookup_join(entries: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                support: float = HOT_KEY_SUPPORT, buckets: int = HOT_KEY_BUCKETS) -> DataFrame:
+    """Join many entries to a lookup holding at most one row per key, splitting hot keys.
+
+    Adaptive execution can split a skewed join partition only when both inputs
+    are plain shuffles; a lookup reduced to one row per key is not. Here the
+    entries of each hot key are spread over ``buckets`` salt values (a hash of
+    the entry) and that key's lookup row is replicated once per salt, so no
+    single task receives all rows of a hot key. Other keys keep salt 0. The
+    replication is bounded by (1 / ``support``) x ``buckets`` rows. Finding the
+    candidates is one extra, shuffle-free pass over the entries.
+    """
+    hot = hot_key_candidates(entries, key, support)
+    if not hot:
+        return entries.join(lookup, key, how)
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in entries.columns]), F.lit(buckets)))
+    salted_entries = entries.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    salted_lookup = lookup.withColumn("_salt", F.explode(copies))
+    return salted_entries.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
 def join_titles_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every title row paired with every rating row of the same id (m x n rows)."""
     return titles.select("tconst", "primaryTitle", "startYear").join(
@@ -53,11 +94,12 @@ def lookup_title_attributes(people: DataFrame, titles: DataFrame, order: Sequenc
     """Title and start year of the first stored title row of every known-for entry.
 
     The title side is reduced to one row per id first, so each entry gives
-    exactly one row; ids without a title get nulls.
+    exactly one row; ids without a title get nulls. Hot ids are split
+    (``lookup_join``).
     """
     entries = known_title_entries(people, ("nconst",))
     first = first_value_per_key(titles, "tconst", ("primaryTitle", "startYear"), order)
-    return entries.join(first, "tconst", "left").select("nconst", "tconst", "primaryTitle", "startYear")
+    return lookup_join(entries, first, "tconst", "left").select("nconst", "tconst", "primaryTitle", "startYear")
 
 
 def join_group_aggregates(frames: Sequence[DataFrame], key: str) -> DataFrame:

@@ -12,9 +12,9 @@ Plan shape, per question (``=>`` is a shuffle):
 * top_title_by_decade_genre: ratings reduced to their best rating per id =>
   join (reusing that partitioning), explode after the join, partial argmax =>
   final argmax => range sort of the small result.
-* prolific_people: titles in range counted per id => join with the known-for
-  entries (a hot id is split by adaptive skew handling) => partial sum =>
-  final sum and threshold.
+* prolific_people: title rows in range and known-for entries => join (a hot
+  id is split by adaptive skew handling) => partial count => final count and
+  threshold.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ from pyspark.sql.types import IntegerType
 from reelstat.functions.columns import decade_bucket
 from reelstat.operators.aggregates import first_value_per_key, group_argmax
 from reelstat.operators.filters import filter_not_null, filter_rating_votes
-from reelstat.operators.joins import known_title_entries
-from reelstat.sources.tables import STORED_FILE, STORED_ORDER, STORED_POS, stored_order_key
-from pyspark.sql.window import Window
+from reelstat.operators.joins import known_title_entries, lookup_join
+from reelstat.sources.tables import STORED_ORDER
 
 
 def genre_occurrences(titles: DataFrame) -> DataFrame:
@@ -107,12 +106,10 @@ def top_title_by_decade_genre(titles: DataFrame, ratings: DataFrame, title_type:
     return best.select("decade", "genre", "title").orderBy("decade", "genre")
 
 
-def titles_in_range_per_id(titles: DataFrame, years: tuple[int, int]) -> DataFrame:
-    """Number of title rows per id whose start year lies in ``years``: one row per id."""
-    return (
-        titles.where(F.col("startYear").between(years[0], years[1]))
-        .groupBy("tconst")
-        .agg(F.count(F.lit(1)).alias("_in_range"))
+def titles_in_range(titles: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Ids of title rows whose start year lies in ``years``, one row per title row."""
+    return titles.where(F.col("startYear").between(years[0], years[1])).select(
+        "tconst", F.lit(1).alias("_in_range")
     )
 
 
@@ -123,12 +120,18 @@ def known_for_scores(titles: DataFrame, people: DataFrame, years: tuple[int, int
     Only people with a name and a known-for list take part; an id listed twice
     counts twice and repeated person rows add up. With ``keep_zero`` people
     whose total is 0 keep a row. Columns: nconst, name, title_count (bigint).
+
+    The entries are joined straight to the filtered title rows: each matching
+    title row is one point, so no per-id count is needed first. Keeping both
+    join inputs plain shuffles lets adaptive execution split the partition of
+    a hot id (one title may be known-for by a tenth of all people) into
+    several tasks; the sum is then reduced per task before its exchange.
     """
     entries = known_title_entries(people.where(F.col("primaryName").isNotNull()))
-    hits = titles_in_range_per_id(titles, years)
+    hits = titles_in_range(titles, years)
     joined = entries.join(hits, "tconst", "left" if keep_zero else "inner")
     return joined.groupBy("nconst", "primaryName").agg(
-        F.coalesce(F.sum("_in_range"), F.lit(0)).cast("bigint").alias("title_count")
+        F.count("_in_range").cast("bigint").alias("title_count")
     ).withColumnRenamed("primaryName", "name")
 
 
@@ -186,8 +189,9 @@ def top_title_by_decade_genre_list_semantics(titles: DataFrame, ratings: DataFra
     first stored rating row and named by the id's first qualifying title row.
     Columns: decade, genre, title, sorted by decade and genre.
 
-    The join with the per-id first rating hash-partitions the rows by id, so
-    the window that finds each id's first title adds a sort but no exchange.
+    The first title of each id is a partial ``min_by`` aggregate joined back on
+    the id, so an id with very many rows is reduced per task instead of being
+    buffered whole in one window partition.
     """
     _check_decade_range(years, base_year)
     first_rating = first_value_per_key(ratings, "tconst", ("averageRating",), order)
@@ -196,13 +200,9 @@ def top_title_by_decade_genre_list_semantics(titles: DataFrame, ratings: DataFra
         .where(F.col("genres").isNotNull())
         .join(first_rating, "tconst", "inner")
     )
-    by_id = Window.partitionBy("tconst")
-    named = rows.select(
-        decade_bucket("startYear", base_year).alias("decade"),
-        "genres",
-        "averageRating",
-        F.min_by("primaryTitle", stored_order_key(order)).over(by_id).alias("title"),
-    )
+    first_title = first_value_per_key(rows, "tconst", ("primaryTitle",), order)
+    named = rows.select("tconst", decade_bucket("startYear", base_year).alias("decade"), "genres",
+                        "averageRating").join(first_title.withColumnRenamed("primaryTitle", "title"), "tconst")
     candidates = named.select("decade", F.explode("genres").alias("genre"), "title", "averageRating")
     best = group_argmax(candidates, ["decade", "genre"], "averageRating", ["title"])
     return best.select("decade", "genre", "title").orderBy("decade", "genre")
@@ -224,7 +224,7 @@ def count_qualified_titles(titles: DataFrame, people: DataFrame, years: tuple[in
     rows = people.where(F.col("primaryName").isNotNull() & F.col("knownForTitles").isNotNull())
     entries = rows.select(*order, "nconst", "primaryName", F.explode_outer("knownForTitles").alias("tconst"))
     counted = (
-        entries.join(qualified, "tconst", "left")
+        lookup_join(entries, qualified, "tconst", "left")
         .groupBy(*order, "nconst", "primaryName")
         .agg(F.count("_hit").cast(IntegerType()).alias("title_count"))
     )
@@ -238,12 +238,10 @@ __all__ = [
     "genre_runtime_stats",
     "acclaimed_titles",
     "top_title_by_decade_genre",
-    "titles_in_range_per_id",
+    "titles_in_range",
     "known_for_scores",
     "prolific_people",
     "acclaimed_titles_list_semantics",
     "top_title_by_decade_genre_list_semantics",
     "count_qualified_titles",
-    "STORED_FILE",
-    "STORED_POS",
 ]
