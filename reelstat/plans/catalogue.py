@@ -151,6 +151,30 @@ def prolific_people(titles: DataFrame, people: DataFrame, years: tuple[int, int]
     )
 
 
+def director_title_counts(titles: DataFrame, crew: DataFrame, people: DataFrame,
+                          years: tuple[int, int] = (2010, 2021), min_titles: int = 2) -> DataFrame:
+    """Directors credited on at least ``min_titles`` title rows that started in ``years``.
+
+    Every element of a crew row's directors list is one credit (an id listed
+    twice counts twice) and scores 1 for every title row of that id in range.
+    Credits are summed per director id; the name is the smallest non-null
+    primaryName among the id's person rows (null for an unknown person).
+    Columns: nconst, name, title_count (bigint).
+
+    One director can hold a tenth of all credits; the count is reduced per
+    task before its exchange, and the name lookup joins one row per director.
+    """
+    credits = crew.where(F.col("directors").isNotNull()).select("tconst", F.explode("directors").alias("nconst"))
+    counted = (
+        credits.join(titles_in_range(titles, years), "tconst", "inner")
+        .groupBy("nconst")
+        .agg(F.count(F.lit(1)).alias("title_count"))
+        .where(F.col("title_count") >= F.lit(min_titles))
+    )
+    names = people.groupBy("nconst").agg(F.min("primaryName").alias("name"))
+    return counted.join(names, "nconst", "left").select("nconst", "name", "title_count")
+
+
 # ---------------------------------------------------------------------------
 # The same questions as a collection-based implementation answers them: each
 # title row counts once, and values come from the first stored row of an id.
@@ -241,6 +265,7 @@ __all__ = [
     "titles_in_range",
     "known_for_scores",
     "prolific_people",
+    "director_title_counts",
     "acclaimed_titles_list_semantics",
     "top_title_by_decade_genre_list_semantics",
     "count_qualified_titles",

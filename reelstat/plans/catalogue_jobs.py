@@ -86,6 +86,26 @@ HAVING count(*) >= 2
 """
 
 
+def director_title_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Directors credited on at least two titles that started in 2010-2021."""
+    return catalogue.director_title_counts(read_table(spark, folder, "title_basics"),
+                                           read_table(spark, folder, "title_crew"),
+                                           read_table(spark, folder, "name_basics"))
+
+
+DIRECTOR_TITLE_COUNTS_SQL = """
+WITH credits AS (
+  SELECT tconst, unnest(directors) AS nconst FROM title_crew WHERE directors IS NOT NULL),
+counted AS (
+  SELECT c.nconst, count(*) AS title_count
+  FROM credits c JOIN title_basics b ON c.tconst = b.tconst
+  WHERE b.startYear BETWEEN 2010 AND 2021
+  GROUP BY c.nconst HAVING count(*) >= 2),
+names AS (SELECT nconst, min(primaryName) AS name FROM name_basics GROUP BY nconst)
+SELECT c.nconst, n.name, c.title_count FROM counted c LEFT JOIN names n ON c.nconst = n.nconst
+"""
+
+
 def acclaimed_titles_list_semantics(spark: SparkSession, folder: str) -> DataFrame:
     """Acclaimed movies with repeated ids matched one to one, titles from first stored rows."""
     return catalogue.acclaimed_titles_list_semantics(
