@@ -8,7 +8,7 @@ from reelstat.plans import catalogue
 from tests.conftest import canon
 from tests.helpers import load_all
 
-" is a TAB and \N the null marker.|" is a TAB and \N the null marker.
+# A made-up five-title catalogue; "|" is a TAB and \N the null marker.
 TITLES = [
     r"t01|movie|Name1|Name 1|0|1999|\N|1|Documentary,Short",
     r"t02|movie|Name2|Name 2|0|1991|\N|5|Animation,Short",
