@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans.ingest import ingest_catalogue
+from reelstat.plans.ingest import ingest_catalogue, quarantine_lines
 from reelstat.session import new_run_dir
 from reelstat.sources import tsv
 from reelstat.sources.tables import read_table
@@ -109,8 +109,12 @@ WHERE chk IS NOT NULL GROUP BY file, chk.reason"""
 
 
 def tsv_line_errors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every invalid line with its reason and first failing field."""
-    return tsv.tsv_line_errors(_lines(spark, folder))
+    """Every invalid line with its reason and first failing field, written to a quarantine table.
+
+    The table goes to a new folder under the cluster's shared checkpoint
+    folder; the result is read back from it.
+    """
+    return quarantine_lines(_lines(spark, folder), new_run_dir(spark, "quarantine"))
 
 
 TSV_LINE_ERRORS_SQL = f"""{_CTES}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reelstat.schemas import TABLE_SCHEMAS, TSV_FILES
-from reelstat.sources.tsv import _RAW, classify_lines, typed_columns, validate_tsv
+from reelstat.sources.tsv import _RAW, classify_lines, tsv_line_errors, typed_columns, validate_tsv
 
 QUARANTINE = "quarantine"
 
@@ -113,6 +113,16 @@ def ingest_catalogue(lines: DataFrame, out_dir: str, strict: bool = False) -> Da
     return ingest_counts(spark, out_dir)
 
 
+def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write every invalid line with its reason to a quarantine table; return that table.
+
+    The table holds file, line_no, reason, field and the raw line. The output
+    folder must be new.
+    """
+    tsv_line_errors(lines).write.mode("errorifexists").parquet(out_dir)
+    return lines.sparkSession.read.schema(QUARANTINE_SCHEMA).parquet(out_dir)
+
+
 def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Loaded and rejected lines per file, from an ingestion output folder."""
     written = spark.read.parquet(out_dir).select("file", "table")
