@@ -14,12 +14,12 @@ rather than from a second parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reelstat.schemas import TABLE_SCHEMAS, TSV_FILES
-from reelstat.sources.tsv import _RAW, classify_lines, tsv_line_errors, typed_columns, validate_tsv
+from reelstat.sources.tsv import RAW_FIELDS, classify_lines, tsv_line_errors, typed_columns, validate_tsv
 
 QUARANTINE = "quarantine"
 
@@ -57,35 +57,33 @@ def classify_for_ingest(lines: DataFrame) -> DataFrame:
     next to nothing in Parquet.
     """
     classified = classify_lines(lines)
-    raw = F.col(_RAW)
+    raw = F.col(RAW_FIELDS)
     valid = F.col("reason").isNull()
-    per_file: dict[str, dict[str, Column]] = {}
-    for spec in TSV_FILES.values():
-        per_file[spec.file] = dict(zip(spec.columns, typed_columns(spec, raw)))
-
-    def pick(name: str, dtype) -> Column:
-        expr = None
-        for file, cols in per_file.items():
-            if name not in cols:
-                continue
-            cond = valid & (F.col("file") == F.lit(file))
-            expr = F.when(cond, cols[name]) if expr is None else expr.when(cond, cols[name])
-        return (expr if expr is not None else F.lit(None)).cast(dtype).alias(name)
-
+    specs = list(TSV_FILES.values())
+    # One struct per file, filled only for that file's valid lines: each
+    # line's typed values are computed once, by its own file's rules.
+    typed = [
+        F.when(valid & (F.col("file") == F.lit(spec.file)), F.struct(*typed_columns(spec, raw))).alias(f"_t{i}")
+        for i, spec in enumerate(specs)
+    ]
     table = F.lit(QUARANTINE)
-    for spec in TSV_FILES.values():
+    for spec in specs:
         table = F.when(valid & (F.col("file") == F.lit(spec.file)), F.lit(spec.table)).otherwise(table)
+    staged = classified.select(
+        "file", "line_no", "reason", "field", F.when(~valid, F.col("line")).alias("line"),
+        table.alias("table"), *typed,
+    )
 
     out = [F.col("file"), F.col("line_no")]
     for f in UNION_FIELDS:
-        if f.name in ("reason", "field"):
+        if f.name in ("reason", "field", "line"):
             out.append(F.col(f.name))
-        elif f.name == "line":
-            out.append(F.when(~valid, F.col("line")).alias("line"))
-        else:
-            out.append(pick(f.name, f.dataType))
-    out.append(table.alias("table"))
-    return classified.select(*out)
+            continue
+        sources = [F.col(f"_t{i}.{f.name}") for i, spec in enumerate(specs) if f.name in spec.columns]
+        value = sources[0] if len(sources) == 1 else F.coalesce(*sources)
+        out.append(value.cast(f.dataType).alias(f.name))
+    out.append(F.col("table"))
+    return staged.select(*out)
 
 
 def ingest_catalogue(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:

@@ -32,7 +32,7 @@ NULL_REQUIRED = "null_required"
 BAD_NUMBER = "bad_number"
 UNKNOWN_FILE = "unknown_file"
 
-_RAW = "_raw_fields"
+RAW_FIELDS = "_raw_fields"
 _CHECK = "_check"
 
 
@@ -103,7 +103,7 @@ def with_raw_fields(lines: DataFrame) -> DataFrame:
     optimizer cannot substitute the split expression into every predicate,
     which would otherwise split each line once per checked field.
     """
-    return lines.select("*", F.inline(F.array(F.struct(split_fields("line").alias(_RAW)))))
+    return lines.select("*", F.inline(F.array(F.struct(split_fields("line").alias(RAW_FIELDS)))))
 
 
 def classify_lines(lines: DataFrame, files: tuple[str, ...] | None = None) -> DataFrame:
@@ -116,11 +116,11 @@ def classify_lines(lines: DataFrame, files: tuple[str, ...] | None = None) -> Da
     checked = with_raw_fields(lines)
     # Also generated once per line, so that filters on the reason do not copy
     # the whole rule chain into every place the reason is used.
-    check = F.struct(line_check(F.col("file"), F.col(_RAW), files).alias(_CHECK))
+    check = F.struct(line_check(F.col("file"), F.col(RAW_FIELDS), files).alias(_CHECK))
     checked = checked.select("*", F.inline(F.array(check)))
     return checked.select(
         *lines.columns,
-        _RAW,
+        RAW_FIELDS,
         F.col(f"{_CHECK}.reason").alias("reason"),
         F.col(f"{_CHECK}.field").alias("field"),
     )
@@ -159,7 +159,7 @@ def load_file(lines: DataFrame, file: str, strict: bool = False) -> DataFrame:
     spec = TSV_FILES[file]
     classified = classify_lines(lines.where(F.col("file") == F.lit(file)), (file,))
     keep = _strict_guard(F.col("reason"), file) if strict else F.col("reason").isNull()
-    return classified.where(keep).select("line_no", *typed_columns(spec, F.col(_RAW)))
+    return classified.where(keep).select("line_no", *typed_columns(spec, F.col(RAW_FIELDS)))
 
 
 def load_title_basics(lines: DataFrame, strict: bool = False) -> DataFrame:
