@@ -106,3 +106,26 @@ def test_catalogue_report_holds_the_four_answers(spark, sf001):
         catalogue.top_title_by_decade_genre(titles, ratings))
     assert section("prolific_people", ["name", "title_count"]) == rows(catalogue.prolific_people(titles, people))
     report.unpersist()
+
+
+def test_delivery_text_files_are_numbered_by_line(spark, sf001, scratch):
+    from reelstat.sources.text_files import delivery_paths, read_delivery
+
+    lines = read_table(spark, sf001, "tsv_lines").orderBy("file", "line_no").collect()
+    by_file: dict = {}
+    for r in lines:
+        by_file.setdefault(r.file, []).append(r.line)
+    for name, texts in by_file.items():
+        with open(os.path.join(scratch, name), "w", newline="") as out:
+            out.write("\n".join(texts) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # several blocks per file
+    try:
+        got = read_delivery(spark, delivery_paths(scratch))
+        assert got.rdd.getNumPartitions() > 4
+        rows = got.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    for name, texts in by_file.items():
+        numbered = sorted((r.line_no, r.line) for r in rows if r.file == name)
+        assert numbered == list(enumerate(texts, start=1))
