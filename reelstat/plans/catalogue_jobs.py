@@ -134,15 +134,25 @@ def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the delivered lines once, then answer all four questions in one result.
 
     The delivery (``tsv_lines``) is parsed into typed Parquet tables in a new
-    folder under the cluster's shared checkpoint folder; the questions then
-    read only the columns they need from those tables. The result stacks the
-    four answers, told apart by ``report``.
+    folder under the cluster's shared checkpoint folder; see ``report_from_lines``.
     """
-    out_dir = new_run_dir(spark, "catalogue-report")
-    ingest_catalogue(read_table(spark, folder, "tsv_lines"), out_dir)
-    titles = read_ingested(spark, out_dir, "title_basics")
-    ratings = read_ingested(spark, out_dir, "title_ratings")
-    people = read_ingested(spark, out_dir, "name_basics")
+    return report_from_lines(read_table(spark, folder, "tsv_lines"), new_run_dir(spark, "catalogue-report"))
+
+
+def report_from_lines(lines: DataFrame, work_dir: str) -> DataFrame:
+    """The four answers for a delivery of raw lines, stacked and told apart by ``report``.
+
+    The lines are ingested into typed Parquet tables in ``work_dir`` (a new
+    folder); the questions then read only the columns they need from those
+    tables rather than re-parsing text. Columns: report, decade, genre, title,
+    name, avg_runtime, min_runtime, max_runtime, title_count; each answer
+    fills its own columns.
+    """
+    spark = lines.sparkSession
+    ingest_catalogue(lines, work_dir)
+    titles = read_ingested(spark, work_dir, "title_basics")
+    ratings = read_ingested(spark, work_dir, "title_ratings")
+    people = read_ingested(spark, work_dir, "name_basics")
     empty_int = F.lit(None).cast("int")
     empty_str = F.lit(None).cast("string")
     empty_dbl = F.lit(None).cast("double")
