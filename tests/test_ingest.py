@@ -129,3 +129,21 @@ def test_delivery_text_files_are_numbered_by_line(spark, sf001, scratch):
     for name, texts in by_file.items():
         numbered = sorted((r.line_no, r.line) for r in rows if r.file == name)
         assert numbered == list(enumerate(texts, start=1))
+
+
+def test_command_line_report_from_delivered_files(spark, sf001, scratch):
+    from reelstat.__main__ import main
+
+    delivery = os.path.join(scratch, "delivery")
+    os.makedirs(delivery)
+    by_file: dict = {}
+    for r in read_table(spark, sf001, "tsv_lines").orderBy("file", "line_no").collect():
+        by_file.setdefault(r.file, []).append(r.line)
+    for name, texts in by_file.items():
+        with open(os.path.join(delivery, name), "w", newline="") as out:
+            out.write("\n".join(texts) + "\n")
+    out_dir = os.path.join(scratch, "out")
+    main(["--delivery", delivery, "--out", out_dir])
+    written = spark.read.parquet(os.path.join(out_dir, "report"))
+    expected = catalogue_jobs.report_from_lines(read_table(spark, sf001, "tsv_lines"), os.path.join(scratch, "t2"))
+    assert canon(map(tuple, written.collect())) == canon(map(tuple, expected.collect()))
