@@ -64,7 +64,7 @@ SELECT decade, genre, title FROM (
         WHERE b.titleType = 'movie' AND b.primaryTitle IS NOT NULL AND b.genres IS NOT NULL
           AND b.startYear BETWEEN 1900 AND 1999) candidates) ranked
 WHERE rn = 1
-ORDER BY decade, genre
+ORDER BY decade, genre NULLS FIRST
 """
 
 
