@@ -143,7 +143,7 @@ def prolific_people(titles: DataFrame, people: DataFrame, years: tuple[int, int]
     and title types play no role. Columns: name, title_count (int).
 
     With a positive minimum, entries without a title in range can never count,
-    so the join is an inner join against the per-id counts.
+    so the join is an inner join against the title rows in range.
     """
     scores = known_for_scores(titles, people, years, keep_zero=min_titles <= 0)
     return scores.where(F.col("title_count") >= F.lit(min_titles)).select(
