@@ -176,8 +176,9 @@ def director_title_counts(titles: DataFrame, crew: DataFrame, people: DataFrame,
 
 
 # ---------------------------------------------------------------------------
-# The same questions as a collection-based implementation answers them: each
-# title row counts once, and values come from the first stored row of an id.
+# The same questions under list semantics: each title row counts once,
+# repeated ids are matched one to one, and values come from the first stored
+# row of an id.
 # These need the stored-order columns (see reelstat.sources.tables).
 
 

@@ -1,4 +1,4 @@
-"""The TAB and comma splitting rules against a plain Python statement of the same rule."""
+"""The TAB and comma splitting rules against a plain Python statement of the same rules."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import split_fields, split_list
 
 
-def reference_split(text: str, sep: str) -> list[str]:
+def plain_split(text: str, sep: str) -> list[str]:
     """Split at every separator, then drop trailing empty pieces (a lone piece stays)."""
     parts = text.split(sep)
     if len(parts) == 1:
@@ -24,12 +24,12 @@ TEXTS = st.lists(st.text(alphabet=["a", "\t", ",", "\\", "N", " ", "é"], max_si
 
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(TEXTS)
-def test_split_rules_match_the_reference_rule(spark, texts):
+def test_split_rules_match_a_plain_python_rule(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = df.select("i", split_fields("t").alias("fields"), split_list("t").alias("items")).orderBy("i").collect()
     for row, text in zip(got, texts):
-        assert row.fields == reference_split(text, "\t"), text
-        assert row["items"] == reference_split(text, ","), text
+        assert row.fields == plain_split(text, "\t"), text
+        assert row["items"] == plain_split(text, ","), text
 
 
 def test_null_field_gives_null_list(spark):
