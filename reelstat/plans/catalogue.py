@@ -10,11 +10,14 @@ Plan shape, per question (``=>`` is a shuffle):
   aggregate. One scan and one exchange; all three statistics share them.
 * acclaimed_titles: both sides filtered at the scan => join.
 * top_title_by_decade_genre: ratings reduced to their best rating per id =>
-  join (reusing that partitioning), explode after the join, partial argmax =>
-  final argmax => range sort of the small result.
-* prolific_people: title rows in range and known-for entries => join (a hot
-  id is split by adaptive skew handling) => partial count => final count and
-  threshold.
+  lookup join, explode after the join, partial argmax => final argmax =>
+  range sort of the small result.
+* prolific_people: title rows in range counted per id => lookup join with
+  the known-for entries => partial sum => final sum and threshold.
+
+A lookup join (``reelstat.operators.joins.lookup_join``) is broadcast when
+Spark estimates the one-row-per-id side small; otherwise it is a shuffled
+hash join with hot ids salted over many tasks.
 """
 
 from __future__ import annotations
@@ -88,8 +91,8 @@ def top_title_by_decade_genre(titles: DataFrame, ratings: DataFrame, title_type:
     binary order. No vote threshold applies. Columns: decade, genre, title.
 
     Only the best rating of an id can win for any of that id's title rows, so
-    ratings are first reduced to one maximum per id: the join then neither
-    multiplies rows nor needs a second exchange on the reduced side.
+    ratings are first reduced to one maximum per id and joined as a lookup
+    (``lookup_join``): the join never multiplies rows.
     """
     _check_decade_range(years, base_year)
     films = (
@@ -99,17 +102,19 @@ def top_title_by_decade_genre(titles: DataFrame, ratings: DataFrame, title_type:
                 F.col("primaryTitle").alias("title"), "genres")
     )
     best_rating = ratings.groupBy("tconst").agg(F.max("averageRating").alias("averageRating"))
-    candidates = films.join(best_rating, "tconst", "inner").select(
+    candidates = lookup_join(films, best_rating, "tconst", "inner").select(
         "decade", F.explode("genres").alias("genre"), "title", "averageRating"
     )
     best = group_argmax(candidates, ["decade", "genre"], "averageRating", ["title"])
     return best.select("decade", "genre", "title").orderBy("decade", "genre")
 
 
-def titles_in_range(titles: DataFrame, years: tuple[int, int]) -> DataFrame:
-    """Ids of title rows whose start year lies in ``years``, one row per title row."""
-    return titles.where(F.col("startYear").between(years[0], years[1])).select(
-        "tconst", F.lit(1).alias("_in_range")
+def titles_in_range_per_id(titles: DataFrame, years: tuple[int, int]) -> DataFrame:
+    """Number of title rows per id whose start year lies in ``years``: one row per id."""
+    return (
+        titles.where(F.col("startYear").between(years[0], years[1]))
+        .groupBy("tconst")
+        .agg(F.count(F.lit(1)).alias("_in_range"))
     )
 
 
@@ -121,17 +126,16 @@ def known_for_scores(titles: DataFrame, people: DataFrame, years: tuple[int, int
     counts twice and repeated person rows add up. With ``keep_zero`` people
     whose total is 0 keep a row. Columns: nconst, name, title_count (bigint).
 
-    The entries are joined straight to the filtered title rows: each matching
-    title row is one point, so no per-id count is needed first. Keeping both
-    join inputs plain shuffles lets adaptive execution split the partition of
-    a hot id (one title may be known-for by a tenth of all people) into
-    several tasks; the sum is then reduced per task before its exchange.
+    Title rows in range are first counted per id, so the join never multiplies
+    entries by repeated title rows. One title may be known-for by a tenth of
+    all people: ``lookup_join`` spreads such hot ids over many tasks. The sum
+    is then reduced per task before its exchange.
     """
     entries = known_title_entries(people.where(F.col("primaryName").isNotNull()))
-    hits = titles_in_range(titles, years)
-    joined = entries.join(hits, "tconst", "left" if keep_zero else "inner")
+    hits = titles_in_range_per_id(titles, years)
+    joined = lookup_join(entries, hits, "tconst", "left" if keep_zero else "inner")
     return joined.groupBy("nconst", "primaryName").agg(
-        F.count("_in_range").cast("bigint").alias("title_count")
+        F.coalesce(F.sum("_in_range"), F.lit(0)).cast("bigint").alias("title_count")
     ).withColumnRenamed("primaryName", "name")
 
 
@@ -143,7 +147,7 @@ def prolific_people(titles: DataFrame, people: DataFrame, years: tuple[int, int]
     and title types play no role. Columns: name, title_count (int).
 
     With a positive minimum, entries without a title in range can never count,
-    so the join is an inner join against the title rows in range.
+    so the join is an inner join against the per-id counts.
     """
     scores = known_for_scores(titles, people, years, keep_zero=min_titles <= 0)
     return scores.where(F.col("title_count") >= F.lit(min_titles)).select(
@@ -166,9 +170,9 @@ def director_title_counts(titles: DataFrame, crew: DataFrame, people: DataFrame,
     """
     credits = crew.where(F.col("directors").isNotNull()).select("tconst", F.explode("directors").alias("nconst"))
     counted = (
-        credits.join(titles_in_range(titles, years), "tconst", "inner")
+        lookup_join(credits, titles_in_range_per_id(titles, years), "tconst", "inner")
         .groupBy("nconst")
-        .agg(F.count(F.lit(1)).alias("title_count"))
+        .agg(F.sum("_in_range").alias("title_count"))
         .where(F.col("title_count") >= F.lit(min_titles))
     )
     names = people.groupBy("nconst").agg(F.min("primaryName").alias("name"))
@@ -215,19 +219,17 @@ def top_title_by_decade_genre_list_semantics(titles: DataFrame, ratings: DataFra
     Columns: decade, genre, title, sorted by decade and genre.
 
     The first title of each id is a partial ``min_by`` aggregate joined back on
-    the id, so an id with very many rows is reduced per task instead of being
-    buffered whole in one window partition.
+    the id (``lookup_join``), so an id with very many rows is reduced per task
+    instead of being buffered whole in one window partition.
     """
     _check_decade_range(years, base_year)
     first_rating = first_value_per_key(ratings, "tconst", ("averageRating",), order)
-    rows = (
-        _movies(titles, title_type, years)
-        .where(F.col("genres").isNotNull())
-        .join(first_rating, "tconst", "inner")
-    )
+    films = _movies(titles, title_type, years).where(F.col("genres").isNotNull())
+    rows = lookup_join(films, first_rating, "tconst", "inner")
     first_title = first_value_per_key(rows, "tconst", ("primaryTitle",), order)
-    named = rows.select("tconst", decade_bucket("startYear", base_year).alias("decade"), "genres",
-                        "averageRating").join(first_title.withColumnRenamed("primaryTitle", "title"), "tconst")
+    named = lookup_join(
+        rows.select("tconst", decade_bucket("startYear", base_year).alias("decade"), "genres", "averageRating"),
+        first_title.withColumnRenamed("primaryTitle", "title"), "tconst", "inner")
     candidates = named.select("decade", F.explode("genres").alias("genre"), "title", "averageRating")
     best = group_argmax(candidates, ["decade", "genre"], "averageRating", ["title"])
     return best.select("decade", "genre", "title").orderBy("decade", "genre")
@@ -263,7 +265,7 @@ __all__ = [
     "genre_runtime_stats",
     "acclaimed_titles",
     "top_title_by_decade_genre",
-    "titles_in_range",
+    "titles_in_range_per_id",
     "known_for_scores",
     "prolific_people",
     "director_title_counts",

@@ -70,8 +70,8 @@ def group_argmax(spark: SparkSession, folder: str) -> DataFrame:
     """
     titles = _titles(spark, folder).where(F.col("startYear").isNotNull() & F.col("primaryTitle").isNotNull())
     best_rating = _ratings(spark, folder).groupBy("tconst").agg(F.max("averageRating").alias("averageRating"))
-    candidates = titles.select("tconst", "startYear", F.col("primaryTitle").alias("title")).join(
-        best_rating, "tconst", "inner"
+    candidates = joins.lookup_join(
+        titles.select("tconst", "startYear", F.col("primaryTitle").alias("title")), best_rating, "tconst", "inner"
     )
     best = aggregates.group_argmax(candidates, ["startYear"], "averageRating", ["title", "tconst"])
     return best.select("startYear", "tconst", "title", "averageRating")
