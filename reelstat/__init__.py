@@ -13,6 +13,7 @@ Subpackages:
 * ``operators`` - reusable table operators (filters, explodes, joins, groupings)
 * ``plans``     - the analytical queries and the whole-catalogue jobs
 * ``streaming`` - Structured Streaming versions of ingestion and genre statistics
+
+``python -m reelstat`` runs the whole report over a delivery (see ``reelstat.__main__``).
 """
 
-__all__ = ["schemas"]
