@@ -24,7 +24,8 @@ def decade_bucket(year: str | Column, base: int = 1900) -> Column:
     1900-1909 give 0, 1999 gives 9, 1895 gives 0 (truncation, not floor) and
     1889 gives -1. A null year gives null.
     """
-    diff = _col(year) - F.lit(base)
+    # 64-bit arithmetic: any 32-bit year minus the base fits without overflow.
+    diff = _col(year).cast("bigint") - F.lit(base).cast("bigint")
     # Subtracting the remainder (which takes the sign of the dividend) leaves an
     # exact multiple of ten, so the division truncates toward zero.
     return ((diff - diff % 10) / 10).cast(IntegerType())

@@ -17,9 +17,10 @@ def _titles(spark, rows):
 
 
 def test_decade_truncates_toward_zero(spark):
-    df = spark.createDataFrame([(y,) for y in (1889, 1895, 1899, 1900, 1909, 1999, 2000, None)], "y int")
+    years = (1889, 1895, 1899, 1900, 1909, 1999, 2000, None, -2147483648, 2147483647)
+    df = spark.createDataFrame([(y,) for y in years], "y int")
     got = [r[0] for r in df.select(decade_bucket("y")).collect()]
-    assert got == [-1, 0, 0, 0, 0, 9, 10, None]
+    assert got == [-1, 0, 0, 0, 0, 9, 10, None, -214748554, 214748174]
 
 
 def test_year_flag_and_defaults(spark):
