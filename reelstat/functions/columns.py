@@ -53,7 +53,7 @@ def fill_default(c: str | Column, default) -> Column:
 
 def decode_null(field: Column) -> Column:
     """A field that is exactly the null marker becomes null; other text is kept."""
-    return F.when(field == F.lit(NULL_MARKER), F.lit(None).cast(StringType())).otherwise(field)
+    return F.nullif(field, F.lit(NULL_MARKER))
 
 
 def split_fields(line: str | Column) -> Column:
@@ -65,9 +65,10 @@ def split_fields(line: str | Column) -> Column:
     """
     ln = _col(line)
     stripped = F.rtrim(ln, F.lit("\t"))
+    # Only a line of TABs alone trims to "" from non-empty text; an empty line
+    # splits to one empty field by itself.
     return (
-        F.when(ln == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast(ArrayType(StringType())))
+        F.when((stripped == F.lit("")) & (ln != F.lit("")), F.array().cast(ArrayType(StringType())))
         .otherwise(F.split(stripped, "\t", -1))
     )
 
@@ -82,10 +83,10 @@ def split_list(field: str | Column) -> Column:
     """
     f = _col(field)
     stripped = F.rtrim(f, F.lit(","))
+    # Only commas alone trim to "" from non-empty text; a null field stays null
+    # and an empty field splits to [""] by itself.
     return (
-        F.when(f.isNull(), F.lit(None).cast(ArrayType(StringType())))
-        .when(f == F.lit(""), F.array(F.lit("")))
-        .when(stripped == F.lit(""), F.array().cast(ArrayType(StringType())))
+        F.when((stripped == F.lit("")) & (f != F.lit("")), F.array().cast(ArrayType(StringType())))
         .otherwise(F.split(stripped, ",", -1))
     )
 
