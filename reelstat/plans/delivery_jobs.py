@@ -108,6 +108,18 @@ SELECT file, chk.reason AS reason, count(*) AS line_count FROM checked
 WHERE chk IS NOT NULL GROUP BY file, chk.reason"""
 
 
+def delivery_line_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per file and outcome (valid or the reason), with their share of the file."""
+    return tsv.delivery_line_stats(_lines(spark, folder))
+
+
+DELIVERY_LINE_STATS_SQL = f"""{_CTES},
+counts AS (SELECT file, coalesce(chk.reason, 'valid') AS outcome, count(*) AS line_count
+           FROM checked GROUP BY file, coalesce(chk.reason, 'valid'))
+SELECT file, outcome, line_count, line_count / sum(line_count) OVER (PARTITION BY file) AS share
+FROM counts"""
+
+
 def tsv_line_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Every invalid line with its reason and first failing field, written to a quarantine table.
 

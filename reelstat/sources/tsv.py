@@ -214,6 +214,24 @@ def validate_tsv(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
+def delivery_line_stats(lines: DataFrame) -> DataFrame:
+    """Per file and outcome (``valid`` or a reason), the lines and their share of the file.
+
+    A monitoring view of a delivery. Counting is a partial aggregation over a
+    handful of groups; the shares then divide by the file totals over those
+    few rows. Columns: file, outcome, line_count (bigint), share (double).
+    """
+    counts = (
+        classify_lines(lines)
+        .groupBy("file", F.coalesce(F.col("reason"), F.lit("valid")).alias("outcome"))
+        .agg(F.count(F.lit(1)).alias("line_count"))
+    )
+    totals = counts.groupBy(F.col("file").alias("_file")).agg(F.sum("line_count").alias("_total"))
+    return counts.join(totals, counts["file"] == totals["_file"]).select(
+        "file", "outcome", "line_count", (F.col("line_count") / F.col("_total")).alias("share")
+    )
+
+
 def split_list_column(lines: DataFrame, file: str = "title.basics.tsv", position: int = 9) -> DataFrame:
     """One field of every line of ``file``, as text and as a list.
 

@@ -135,3 +135,14 @@ def test_strict_validation_fails_on_an_invalid_line(spark):
         tsv.validate_tsv(lines, strict=True).collect()
     clean = lines_df(spark, {"title.crew.tsv": ["t|a|b"]})
     assert tsv.validate_tsv(clean, strict=True).collect() == []
+
+
+def test_line_stats_cover_every_line_once(spark):
+    lines = lines_df(spark, BAD_LINES)
+    stats = tsv.delivery_line_stats(lines).collect()
+    for file, texts in BAD_LINES.items():
+        rows = [r for r in stats if r.file == file]
+        assert sum(r.line_count for r in rows) == len(texts)
+        assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+    valid = {r.file: r.line_count for r in stats if r.outcome == "valid"}
+    assert valid == {"title.basics.tsv": 2, "title.ratings.tsv": 2, "title.crew.tsv": 2, "name.basics.tsv": 1}
