@@ -1,11 +1,15 @@
 """Joins between titles, ratings and people.
 
-All are equi-joins on the title id, planned by Catalyst: a broadcast hash join
-when AQE sees a side that is small at run time, a sort-merge join otherwise,
-with AQE splitting partitions of a hot id (one title may be among the
-known-for titles of a tenth of all people). Where only one value per id is
-wanted, the lookup side is first reduced to one row per id, so the join never
-multiplies rows and its right side carries no repeats.
+All are equi-joins on the title id. Joins of two plain inputs are left to
+Catalyst: a broadcast hash join when a side is small, a sort-merge join
+otherwise, with adaptive execution splitting the partitions of a hot id (one
+title may be among the known-for titles of a tenth of all people).
+
+Where only one value per id is wanted, the lookup side is first reduced to one
+row per id, so the join never multiplies rows. Such joins go through
+``lookup_join``, which broadcasts a lookup side Spark estimates small and
+otherwise salts hot ids, because adaptive execution cannot split a partition
+whose other side is an aggregate.
 """
 
 from __future__ import annotations
