@@ -7,13 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def sort_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sort_by_keys(df: DataFrame, keys: Sequence[str], tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Global ascending sort on a composite key.
 
-    Spark range-partitions on the whole composite key, so many rows sharing the
+    Spark range-partitions on the whole sort key, so many rows sharing the
     first key still spread over several partitions when later keys differ.
+    Rows equal in every key would all land in one partition; ``tie_breakers``
+    (columns unique per row, such as the stored position) let the range
+    partitioner split even those, without changing the order of the keys.
     """
-    return df.orderBy(*keys)
+    return df.orderBy(*keys, *tie_breakers)
 
 
 def intersect_title_ids(left: DataFrame, right: DataFrame, column: str = "tconst") -> DataFrame:

@@ -18,7 +18,7 @@ from reelstat.functions.columns import fill_default
 from reelstat.functions.columns import year_range_flag as flag_col
 from reelstat.operators import aggregates, filters, generators, joins, ordering
 from reelstat.plans import catalogue
-from reelstat.sources.tables import read_table
+from reelstat.sources.tables import STORED_ORDER, read_table
 
 TITLE_COLUMNS = ["tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
                  "endYear", "runtimeMinutes", "genres"]
@@ -345,9 +345,14 @@ INTERSECT_TITLE_IDS_SQL = "SELECT tconst FROM title_basics INTERSECT ALL SELECT
 
 
 def sort_by_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """All titles with a start year, sorted by start year and id."""
-    rows = _titles(spark, folder).where(F.col("startYear").isNotNull()).select("startYear", "tconst", "primaryTitle")
-    return ordering.sort_by_keys(rows, ["startYear", "tconst"])
+    """All titles with a start year, sorted by start year and id.
+
+    Repeated rows are ordered by their stored position, so even a large block
+    of identical rows is split across sort partitions.
+    """
+    rows = _titles(spark, folder, stored_order=True).where(F.col("startYear").isNotNull())
+    ordered = ordering.sort_by_keys(rows, ["startYear", "tconst"], STORED_ORDER)
+    return ordered.select("startYear", "tconst", "primaryTitle")
 
 
 SORT_BY_KEYS_SQL = """
