@@ -111,8 +111,13 @@ def left_join_known_titles(people: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def semi_join_rated_titles(titles: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Title rows whose id has at least one rating; rating repeats do not multiply them."""
-    return titles.join(ratings.select("tconst"), "tconst", "left_semi")
+    """Title rows whose id has at least one rating; rating repeats do not multiply them.
+
+    The rated ids are reduced to one row each first (partially, per task), so
+    an id with very many ratings sends one row, and the semi join is a lookup.
+    """
+    rated = ratings.select("tconst").distinct()
+    return lookup_join(titles, rated, "tconst", "left_semi")
 
 
 def lookup_title_attributes(people: DataFrame, titles: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
