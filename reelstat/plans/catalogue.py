@@ -8,8 +8,8 @@ Plan shape, per question (``=>`` is a shuffle):
 
 * genre_runtime_stats: scan, filter, explode, partial aggregate => final
   aggregate. One scan and one exchange; all three statistics share them.
-* acclaimed_titles: both sides filtered at the scan, ratings counted per id
-  => lookup join, each film repeated per qualifying rating.
+* acclaimed_titles: both sides filtered at the scan => join (broadcast at run
+  time when the qualifying ratings are small).
 * top_title_by_decade_genre: ratings reduced to their best rating per id =>
   lookup join, explode after the join, partial argmax => final argmax =>
   range sort of the small result.
@@ -74,21 +74,13 @@ def acclaimed_titles(titles: DataFrame, ratings: DataFrame, title_type: str = "m
     Every title row pairs with every rating row of its id, and nothing is
     deduplicated, so two films sharing a name give two rows. Column: title.
 
-    Qualifying ratings are counted per id first, so the join is a lookup that
-    hot ids cannot skew (``lookup_join``); each film row is then repeated once
-    per qualifying rating.
+    Both join inputs are plain filtered scans, so adaptive execution sees the
+    real size of the (very selective) qualifying ratings at run time and
+    broadcasts them, or splits the partitions of a hot id when they are large.
     """
     films = _movies(titles, title_type, years).select("tconst", "primaryTitle")
-    good = (
-        filter_rating_votes(ratings, min_rating, min_votes)
-        .groupBy("tconst")
-        .agg(F.count(F.lit(1)).cast("int").alias("_good"))
-    )
-    # Each film row pairs with every qualifying rating row of its id: counting
-    # those per id first makes the join a lookup, and the pairs are produced
-    # where the film row already is.
-    paired = lookup_join(films, good, "tconst", "inner")
-    return paired.select(F.explode(F.array_repeat(F.col("primaryTitle"), F.col("_good"))).alias("title"))
+    good = filter_rating_votes(ratings, min_rating, min_votes).select("tconst")
+    return films.join(good, "tconst", "inner").select(F.col("primaryTitle").alias("title"))
 
 
 def _check_decade_range(years: tuple[int, int], base_year: int) -> None:
