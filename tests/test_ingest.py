@@ -147,3 +147,17 @@ def test_command_line_report_from_delivered_files(spark, sf001, scratch):
     written = spark.read.parquet(os.path.join(out_dir, "report"))
     expected = catalogue_jobs.report_from_lines(read_table(spark, sf001, "tsv_lines"), os.path.join(scratch, "t2"))
     assert canon(map(tuple, written.collect())) == canon(map(tuple, expected.collect()))
+
+
+def test_compressed_delivery_files_keep_their_names(spark, scratch):
+    import gzip
+
+    from reelstat.sources.text_files import read_delivery
+
+    # Made-up crew lines, gzip-compressed as a delivery might arrive.
+    texts = ["tconst\tdirectors\twriters", "tt1\tnm1\tnm2", "", "tt2\t\\N\tnm3,nm4"]
+    path = os.path.join(scratch, "title.crew.tsv.gz")
+    with gzip.open(path, "wt", newline="") as out:
+        out.write("\n".join(texts) + "\n")
+    rows = sorted((r.file, r.line_no, r.line) for r in read_delivery(spark, path).collect())
+    assert rows == [("title.crew.tsv", i, t) for i, t in enumerate(texts, start=1)]
