@@ -11,14 +11,14 @@ line by line, so the result does not depend on how lines fall into batches.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelstat.plans.ingest import classify_for_ingest
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        from pyspark.sql import functions as F
-
+        # Overwriting only this batch's partitions makes a replayed batch idempotent.
         (
             classify_for_ingest(batch)
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
