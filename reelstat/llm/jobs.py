@@ -2,14 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import simhash
+from reelstat.llm import decontaminate, packing, quality, simhash, toxicity
 from reelstat.sources.tables import read_table
 
+# Scores from this one on count as a yes.
+THRESHOLD = 0.3
+TOKENIZER = "word_bpe_49k.json"
+
+
+def _fold(folds: int) -> Column:
+    """Which fold a document is in: by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _scored(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three folds in four; the fourth is held out."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit(docs, labels.where(_fold(4) != 2))
+    return _scored(docs, toxicity.score_column(model), _fold(4) == 2)
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
+    """A quality model from the positive labels outside fold 0 of 5; all documents serve as unlabelled ones."""
+    known = labels.where(_fold(5) != 0)
+    prior = known.agg(F.avg("quality")).first()[0]
+    return quality.fit(docs, known.where("quality = 1"), 0.5 if prior is None else prior)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from trusted good ones; one fold in five is held out."""
+    docs = read_table(spark, folder, "documents")
+    model = quality_model(docs, read_table(spark, folder, "labels"))
+    return _scored(docs, quality.score_column(model), _fold(5) == 0)
+
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate documents: fingerprint and the smallest id of the group, per document."""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage that a document shares with a benchmark item, replaced words allowed."""
+    return decontaminate.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def tokenizer_path() -> str:
+    """The tokenizer's vocabulary file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens: where each piece of a document lies."""
+    return packing.pack(read_table(spark, folder, "documents"), tokenizer_path())

@@ -29,3 +29,13 @@ def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "in
     """
     zero = F.pmod(F.xxhash64(F.col(key)), F.lit(1))
     return rows.withColumn("_one", zero).join(lookup.withColumn("_one", zero), [key, "_one"], how).drop("_one")
+
+
+def bounded_sample(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """The rows of ``docs`` for at most ``size`` of the doc_ids in ``ids``, picked by a hash of the id.
+
+    The picked ids are few by construction, so they are broadcast and no text is shuffled.
+    """
+    picked = ids.select("doc_id").where("doc_id is not null").distinct()
+    picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    return docs.join(F.broadcast(picked), "doc_id", "left_semi")
