@@ -74,7 +74,9 @@ def run_hashes(hashes: np.ndarray, length: int, family: int = 0) -> np.ndarray:
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` consecutive values."""
+    """Smallest of each ``width`` consecutive values; none if there are fewer."""
+    if len(values) < width:
+        return values[:0]
     out, have = values, 1
     while have < width:
         step = min(have, width - have)

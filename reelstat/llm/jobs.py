@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontaminate, packing, quality, simhash, toxicity
+from reelstat.llm import decontaminate, packing, pii, quality, simhash, substrings, toxicity
 from reelstat.sources.tables import read_table
 
 # Scores from this one on count as a yes.
@@ -65,3 +65,26 @@ def tokenizer_path() -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens: where each piece of a document lies."""
     return packing.pack(read_table(spark, folder, "documents"), tokenizer_path())
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of earlier ones, and a checksum of what is left."""
+    found = substrings.without_repeats(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_pii(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts per kind, where each span lies, and a checksum of that.
+
+    ``spans`` lists kind:start:end by start; ``base_sha256`` covers the kinds that are counted.
+    """
+    def listed(kinds: tuple[str, ...]) -> Column:
+        order = F.array(*[F.lit(k) for k in kinds])
+        found = F.transform(F.filter("pii", lambda s: F.array_contains(order, s["kind"])), lambda s: F.struct(
+            s["start"], F.array_position(order, s["kind"]), F.concat_ws(":", s["kind"], s["start"], s["end"]).alias("text")))
+        return F.array_join(F.transform(F.array_sort(found), lambda s: s["text"]), ",")
+
+    found = pii.with_spans(read_table(spark, folder, "documents").select("doc_id", "text"))
+    counts = [F.size(F.filter("pii", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.BASE_KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(pii.BASE_KINDS), 256).alias("base_sha256"),
+                        listed(tuple(k.name for k in pii.KINDS)).alias("spans"))
