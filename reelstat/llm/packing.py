@@ -9,8 +9,10 @@ room finds that sequence in a few steps.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,36 +26,54 @@ END_OF_DOCUMENT = 1
 GROUP_DOCUMENTS = 4096
 _CACHED_WORDS, _LONGEST_CACHED = 400_000, 64
 
+# The tokenizer never merges a letter with a punctuation mark but the apostrophe, so "word," and
+# "word" can share an entry.
+_LETTER_THEN_MARK = re.compile(rb"([a-z])([!-&(-/:-@\[-`{-~])")
+
 _PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space and never merges across it.
+    """Token ids of texts for a tokenizer that ignores case, drops white space and never merges across it.
 
-    Each distinct word is tokenised once and then remembered.
+    Each distinct word is tokenised once and then remembered; a text's new words go through the
+    tokenizer together, as one line.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self._known: dict[str, bytes] = {"": b""}
+        self._known: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of ``text``, as unsigned 32-bit numbers."""
-        parts = text.replace("\n", " ").split(" ")
-        known = self._known
-        if new := [w for w in set(parts) if w not in known]:
-            if len(known) > _CACHED_WORDS:
-                known = self._known = {"": b""}
-                new = [w for w in set(parts) if w]
-            for word, coded in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = np.array(coded.ids, "<u4").tobytes()
-        out = np.frombuffer(b"".join([known[w] for w in parts]), "<u4")
+        data = text.encode("utf-8", "replace").lower().replace(b"\n", b" ")
+        parts = _LETTER_THEN_MARK.sub(rb"\1 \2", data).split(b" ")
+        new = [w for w in set(parts) if w not in self._known]
+        if new:
+            if len(self._known) > _CACHED_WORDS:
+                self._known, new = {b"": b""}, [w for w in set(parts) if w]
+            self._known.update(zip(new, self._tokenise([w.decode() for w in new])))
+        out = np.frombuffer(b"".join([self._known[w] for w in parts]), "<u4")
         for word in new:
             if len(word) > _LONGEST_CACHED:
-                del known[word]
+                del self._known[word]
         return out
 
+    def _tokenise(self, words: list[str]) -> list[bytes]:
+        found = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        # A token belongs to the word in which it begins.
+        ends = np.cumsum([len(w) + 1 for w in words])
+        cuts = np.searchsorted([start for start, _ in found.offsets], ends)
+        return [ids[i:j].tobytes() for i, j in zip([0, *cuts.tolist()], cuts.tolist())]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
 
 def pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Each document's tokens, then an end mark, cut into pieces of ``size`` and a shorter last one.
@@ -63,7 +83,7 @@ def pieces(docs: DataFrame, tokenizer_path: str, size: int = SEQUENCE_TOKENS) ->
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
