@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontaminate, packing, pii, quality, simhash, substrings, toxicity
+from reelstat.llm import decontaminate, html_text, packing, pii, quality, simhash, substrings, toxicity, warc
+from reelstat.llm.tables import splittable_join
+from reelstat.session import new_run_dir
 from reelstat.sources.tables import read_table
 
 # Scores from this one on count as a yes.
@@ -88,3 +90,28 @@ def document_pii(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("pii", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(pii.BASE_KINDS), 256).alias("base_sha256"),
                         listed(tuple(k.name for k in pii.KINDS)).alias("spans"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return read_table(spark, folder, "pages").select("page_id", html_text.visible_text_column("html").alias("text"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages and list what the archive holds: one row per page.
+
+    Sizes and checksums are those of the full content, which for a revisit is that of the page it
+    refers to.
+    """
+    path = new_run_dir(spark, "warc")
+    warc.write_archive(read_table(spark, folder, "pages"), path)
+    records = warc.read_archive(spark, path).select(
+        F.split("record_id", ":")[2].try_cast("long").alias("page_id"), F.col("type").alias("record_type"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"))
+    held = records.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= warc.SHORTEST_SHARED))
+    held = held.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("full"))
+    revisit = F.col("record_type") == "revisit"
+    return splittable_join(records, held, "payload_digest", "left").select(
+        "page_id", F.when(revisit, F.col("full")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
+        "payload_digest", "record_type", F.when(revisit, F.col("refers_to")).alias("refers_to"))

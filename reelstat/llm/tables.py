@@ -39,3 +39,8 @@ def bounded_sample(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     picked = ids.select("doc_id").where("doc_id is not null").distinct()
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     return docs.join(F.broadcast(picked), "doc_id", "left_semi")
+
+
+def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``dropped``; rows without an id stay."""
+    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
