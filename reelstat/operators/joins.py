@@ -7,9 +7,7 @@ title may be among the known-for titles of a tenth of all people).
 
 Where only one value per id is wanted, the lookup side is first reduced to one
 row per id, so the join never multiplies rows. Such joins go through
-``lookup_join``, which broadcasts a lookup side Spark estimates small and
-otherwise salts hot ids, because adaptive execution cannot split a partition
-whose other side is an aggregate.
+``lookup_join``, which lets adaptive execution split hot ids there too.
 """
 
 from __future__ import annotations
@@ -24,66 +22,16 @@ from reelstat.operators.generators import explode_known_titles
 from reelstat.sources.tables import STORED_ORDER
 
 
-# A key holding at least this share of a join's many-side rows is split.
-HOT_KEY_SUPPORT = 0.001
-# Tasks over which the rows of one hot key are spread.
-HOT_KEY_BUCKETS = 64
-
-
-def hot_key_candidates(df: DataFrame, key: str, support: float = HOT_KEY_SUPPORT) -> list:
-    """A superset of the keys holding at least ``support`` of the rows of ``df``.
-
-    Uses Spark's single-pass frequent-items summary: no shuffle, and the result
-    has at most about ``1 / support`` keys however large ``df`` is. It also
-    names keys that are not hot; treating those as hot only costs a bounded
-    replication of their lookup rows.
-    """
-    found = df.select(key).stat.freqItems([key], support).first()
-    return [k for k in (found[0] or []) if k is not None]
-
-
-def estimated_size(df: DataFrame) -> int:
-    """Spark's optimizer estimate of ``df``'s size in bytes (from file sizes, not a run)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def _broadcast_threshold(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    text = str(value).strip().lower()
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    for suffix in sorted(units, key=len, reverse=True):
-        if text.endswith(suffix) and text[: -len(suffix)].strip().lstrip("-").isdigit():
-            return int(text[: -len(suffix)]) * units[suffix]
-    return int(text)
-
-
-def lookup_join(entries: DataFrame, lookup: DataFrame, key: str, how: str = "left",
-                support: float = HOT_KEY_SUPPORT, buckets: int = HOT_KEY_BUCKETS) -> DataFrame:
+def lookup_join(entries: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many entries to a lookup holding at most one row per key, safe for hot keys.
 
-    * When Spark estimates the lookup side within the broadcast threshold, the
-      plain join is left to Spark, which broadcasts it: nothing is shuffled, so
-      a hot key costs nothing extra.
-    * Otherwise both sides are shuffled and the lookup side becomes the hash
-      table of a shuffled hash join (it has one row per key, so each task's
-      table is small and the entries need no sort). Adaptive execution cannot
-      split a skewed partition here, because the lookup side is an aggregate,
-      so the entries of each candidate hot key are spread over ``buckets``
-      salt values (a hash of the entry) and that key's lookup row is replicated
-      once per salt. Candidates come from ``hot_key_candidates``; the
-      replication is bounded by (1 / ``support``) x ``buckets`` rows.
+    Spark splits the partition of a hot key only if both sides are shuffled for
+    the join alone, and an aggregated lookup is already dealt by its key. The
+    second join key, computed from the first and always 0, makes Spark deal it
+    anew. Whether the lookup is broadcast is left to Spark.
     """
-    if estimated_size(lookup) <= _broadcast_threshold(lookup):
-        return entries.join(lookup, key, how)
-    hot = hot_key_candidates(entries, key, support)
-    if not hot:
-        return entries.join(lookup.hint("shuffle_hash"), key, how)
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in entries.columns]), F.lit(buckets)))
-    salted_entries = entries.withColumn("_salt", salt.otherwise(F.lit(0)).cast("int"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_lookup = lookup.withColumn("_salt", F.explode(copies))
-    return salted_entries.join(salted_lookup.hint("shuffle_hash"), [key, "_salt"], how).drop("_salt")
+    zero = F.pmod(F.xxhash64(F.col(key)), F.lit(1))
+    return entries.withColumn("_zero", zero).join(lookup.withColumn("_zero", zero), [key, "_zero"], how).drop("_zero")
 
 
 def join_titles_ratings(titles: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ Plan shape, per question (``=>`` is a shuffle):
 * prolific_people: title rows in range counted per id => lookup join with
   the known-for entries => partial sum => final sum and threshold.
 
-A lookup join (``reelstat.operators.joins.lookup_join``) is broadcast when
-Spark estimates the one-row-per-id side small; otherwise it is a shuffled
-hash join with hot ids salted over many tasks.
+A lookup join (``reelstat.operators.joins.lookup_join``) is one that Spark can
+broadcast, or split where one id has very many rows.
 """
 
 from __future__ import annotations
@@ -133,7 +132,7 @@ def known_for_scores(titles: DataFrame, people: DataFrame, years: tuple[int, int
 
     Title rows in range are first counted per id, so the join never multiplies
     entries by repeated title rows. One title may be known-for by a tenth of
-    all people: ``lookup_join`` spreads such hot ids over many tasks. The sum
+    all people: ``lookup_join`` lets Spark spread such hot ids over many tasks. The sum
     is then reduced per task before its exchange.
     """
     entries = known_title_entries(people.where(F.col("primaryName").isNotNull()))
@@ -162,22 +161,22 @@ def prolific_people(titles: DataFrame, people: DataFrame, years: tuple[int, int]
 
 def director_title_counts(titles: DataFrame, crew: DataFrame, people: DataFrame,
                           years: tuple[int, int] = (2010, 2021), min_titles: int = 2) -> DataFrame:
-    """Directors credited on at least ``min_titles`` title rows that started in ``years``.
+    """Directors credited on at least ``min_titles`` different titles that started in ``years``.
 
-    Every element of a crew row's directors list is one credit (an id listed
-    twice counts twice) and scores 1 for every title row of that id in range.
-    Credits are summed per director id; the name is the smallest non-null
-    primaryName among the id's person rows (null for an unknown person).
+    A title counts once per director, however often its rows or the director's
+    credit are repeated. The name is the smallest non-null primaryName among
+    the id's person rows (null for an unknown person).
     Columns: nconst, name, title_count (bigint).
 
     One director can hold a tenth of all credits; the count is reduced per
     task before its exchange, and the name lookup joins one row per director.
     """
-    credits = crew.where(F.col("directors").isNotNull()).select("tconst", F.explode("directors").alias("nconst"))
+    credits = crew.select("tconst", F.explode("directors").alias("nconst")).distinct()
+    in_range = titles.where(F.col("startYear").between(years[0], years[1])).select("tconst").distinct()
     counted = (
-        lookup_join(credits, titles_in_range_per_id(titles, years), "tconst", "inner")
+        lookup_join(credits, in_range, "tconst", "inner")
         .groupBy("nconst")
-        .agg(F.sum("_in_range").alias("title_count"))
+        .agg(F.count(F.lit(1)).alias("title_count"))
         .where(F.col("title_count") >= F.lit(min_titles))
     )
     names = people.groupBy("nconst").agg(F.min("primaryName").alias("name"))
@@ -206,7 +205,7 @@ def acclaimed_titles_list_semantics(titles: DataFrame, ratings: DataFrame, title
     named = titles.where(
         (F.col("titleType") == F.lit(title_type)) & F.col("primaryTitle").isNotNull() & F.col("startYear").isNotNull()
     )
-    first = first_value_per_key(named, "tconst", ("primaryTitle",), order)
+    first = first_value_per_key(named.join(b, "tconst", "left_semi"), "tconst", ("primaryTitle",), order)
     matched = a.join(b, "tconst").join(first, "tconst")
     return matched.select(
         F.explode(F.sequence(F.lit(1), F.least("_a", "_b").cast("int"))).alias("_copy"), "primaryTitle"
@@ -230,11 +229,11 @@ def top_title_by_decade_genre_list_semantics(titles: DataFrame, ratings: DataFra
     _check_decade_range(years, base_year)
     first_rating = first_value_per_key(ratings, "tconst", ("averageRating",), order)
     films = _movies(titles, title_type, years).where(F.col("genres").isNotNull())
-    rows = lookup_join(films, first_rating, "tconst", "inner")
-    first_title = first_value_per_key(rows, "tconst", ("primaryTitle",), order)
-    named = lookup_join(
-        rows.select("tconst", decade_bucket("startYear", base_year).alias("decade"), "genres", "averageRating"),
-        first_title.withColumnRenamed("primaryTitle", "title"), "tconst", "inner")
+    # Whether an id is rated is the same for all its rows, so its first title can be taken before the join.
+    first_title = first_value_per_key(films, "tconst", ("primaryTitle",), order)
+    known = first_rating.join(first_title.withColumnRenamed("primaryTitle", "title"), "tconst")
+    rows = films.select("tconst", decade_bucket("startYear", base_year).alias("decade"), "genres")
+    named = lookup_join(rows, known, "tconst", "inner")
     candidates = named.select("decade", F.explode("genres").alias("genre"), "title", "averageRating")
     best = group_argmax(candidates, ["decade", "genre"], "averageRating", ["title"])
     return best.select("decade", "genre", "title").orderBy("decade", "genre")

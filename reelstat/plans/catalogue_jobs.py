@@ -95,11 +95,11 @@ def director_title_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 DIRECTOR_TITLE_COUNTS_SQL = """
 WITH credits AS (
-  SELECT tconst, unnest(directors) AS nconst FROM title_crew WHERE directors IS NOT NULL),
+  SELECT DISTINCT tconst, unnest(directors) AS nconst FROM title_crew WHERE directors IS NOT NULL),
 counted AS (
   SELECT c.nconst, count(*) AS title_count
-  FROM credits c JOIN title_basics b ON c.tconst = b.tconst
-  WHERE b.startYear BETWEEN 2010 AND 2021
+  FROM credits c
+  WHERE c.tconst IN (SELECT tconst FROM title_basics WHERE startYear BETWEEN 2010 AND 2021)
   GROUP BY c.nconst HAVING count(*) >= 2),
 names AS (SELECT nconst, min(primaryName) AS name FROM name_basics GROUP BY nconst)
 SELECT c.nconst, n.name, c.title_count FROM counted c LEFT JOIN names n ON c.nconst = n.nconst

@@ -5,18 +5,14 @@ text source splits large files into blocks read in parallel. What a text
 scan does not give is each line's number in its file. It is derived here
 without sending a file through one task:
 
-1. One pass counts the lines of every file block (split), keyed by the file
-   and the block's start offset. Within a task, rows of one block arrive in
-   file order with consecutive ``monotonically_increasing_id`` values, so the
-   block's smallest id marks its first line.
-2. A running sum over the blocks of each file, in offset order, gives the
-   number of lines before each block. That table has one row per block, a
-   size known from the file listing.
-3. The block table is checkpointed (it is small, but computing it costs a
-   pass over the text), then the second pass adds each block's offset to
-   each line's position in its block. The block table is broadcast when its
-   row count is within ``max_broadcast_blocks``; beyond that, a regular join
-   is used.
+1. The text is scanned once. Each line is written to the shared folder with
+   its file, the start of its block and its position there: within a task,
+   rows of one block arrive in file order with consecutive
+   ``monotonically_increasing_id`` values. How Spark cuts files into blocks can
+   change between two scans, so nothing is taken from a second one.
+2. The lines of every block are counted, and a running sum over the blocks of
+   each file, in offset order, gives the number of lines before each block.
+3. Each line's number is its position plus the lines before its block.
 
 Line numbers start at 1 and count every line, blank ones included.
 """
@@ -30,56 +26,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from reelstat.schemas import TSV_FILES
-from reelstat.session import shared_dir
-
-# Above this many file blocks the offsets table is joined without broadcasting.
-MAX_BROADCAST_BLOCKS = 2_000_000
+from reelstat.session import new_run_dir
 
 _COMPRESSED = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
 
 
-def read_delivery(spark: SparkSession, paths: str | list[str],
-                  max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> DataFrame:
+def read_delivery(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Delivered text files as a line table: file, line_no, line.
 
     ``file`` is the file's name (``title.basics.tsv`` and so on) with any
     compression suffix removed; ``line_no`` is the 1-based line number.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    scan = spark.read.format("text").load(paths).select(
+    scanned = new_run_dir(spark, "delivered-lines")
+    spark.read.format("text").load(paths).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_name").alias("_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
-    )
-    blocks = scan.groupBy("_path", "_block").agg(
+    ).write.parquet(scanned)
+    lines = spark.read.parquet(scanned)
+    blocks = lines.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
     in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
     offsets = blocks.select(
-        "_path", "_block", "_first_id",
-        (F.sum("_lines").over(in_file) - F.col("_lines")).alias("_before"),
+        "_path", "_block", (F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first_id")).alias("_shift")
     )
-    # The block table is small but costs a pass over the text: write it to the
-    # shared checkpoint folder once, so that sizing it and joining it reuse it.
-    _ensure_checkpoint_dir(spark)
-    offsets = offsets.checkpoint(eager=True)
-    if offsets.count() <= max_broadcast_blocks:
-        offsets = F.broadcast(offsets)
-    numbered = scan.join(offsets, ["_path", "_block"], "inner")
+    numbered = lines.join(offsets, ["_path", "_block"], "inner")
     return numbered.select(
         _strip_compression(F.col("_name")).alias("file"),
-        (F.col("_before") + F.col("_id") - F.col("_first_id") + F.lit(1)).alias("line_no"),
+        (F.col("_id") + F.col("_shift") + F.lit(1)).alias("line_no"),
         "line",
     )
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-
-
 def _strip_compression(name):
     out = name
     for ext in _COMPRESSED:

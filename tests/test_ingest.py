@@ -12,6 +12,7 @@ from reelstat.plans.ingest import ingest_catalogue, read_ingested
 from reelstat.schemas import TSV_FILES
 from reelstat.sources import tsv
 from reelstat.sources.tables import read_table
+from reelstat.sources.text_files import delivery_paths, read_delivery
 from tests.conftest import canon
 from tests.helpers import lines_df
 
@@ -109,8 +110,6 @@ def test_catalogue_report_holds_the_four_answers(spark, sf001):
 
 
 def test_delivery_text_files_are_numbered_by_line(spark, sf001, scratch):
-    from reelstat.sources.text_files import delivery_paths, read_delivery
-
     lines = read_table(spark, sf001, "tsv_lines").orderBy("file", "line_no").collect()
     by_file: dict = {}
     for r in lines:
@@ -152,8 +151,6 @@ def test_command_line_report_from_delivered_files(spark, sf001, scratch):
 def test_compressed_delivery_files_keep_their_names(spark, scratch):
     import gzip
 
-    from reelstat.sources.text_files import read_delivery
-
     # Made-up crew lines, gzip-compressed as a delivery might arrive.
     texts = ["tconst\tdirectors\twriters", "tt1\tnm1\tnm2", "", "tt2\t\\N\tnm3,nm4"]
     path = os.path.join(scratch, "title.crew.tsv.gz")
@@ -161,3 +158,20 @@ def test_compressed_delivery_files_keep_their_names(spark, scratch):
         out.write("\n".join(texts) + "\n")
     rows = sorted((r.file, r.line_no, r.line) for r in read_delivery(spark, path).collect())
     assert rows == [("title.crew.tsv", i, t) for i, t in enumerate(texts, start=1)]
+
+
+def test_no_line_is_lost_when_blocks_are_cut_anew(spark, scratch):
+    # As if executors joined between building a query and running it: Spark would cut the file differently.
+    setting, n = "spark.sql.leafNodeDefaultParallelism", 400_000
+    path = os.path.join(scratch, "title.ratings.tsv")
+    with open(path, "w") as f:
+        f.writelines(f"{i}\t{'x' * 100}\n" for i in range(1, n + 1))
+    spark.conf.set(setting, "2")
+    try:
+        lines = read_delivery(spark, path)
+        spark.conf.set(setting, "8")
+        row = lines.selectExpr("count(*)", "count(distinct line_no)", "min(line_no)", "max(line_no)",
+                               "count_if(cast(split(line, '\t')[0] as long) = line_no)").first()
+    finally:
+        spark.conf.unset(setting)
+    assert tuple(row) == (n, n, 1, n, n)
