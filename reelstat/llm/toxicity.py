@@ -27,9 +27,13 @@ from reelstat.llm.tables import bounded_sample
 # Documents of each class that a model is fitted on, at most, and the longest that take part.
 SAMPLE = 6000
 LONGEST = 50_000
-PASSAGE_WORDS = 16
+PASSAGE_WORDS = 8
 ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 16_384, 4_096, 3
 
+# zstandard stores what it can't make shorter as it is, whatever the dictionary. With blanks in
+# front, every passage gets shorter, so that the two lengths can always be compared.
+_SLACK = b" " * 128
+
 
 @dataclass(frozen=True)
 class Model:
@@ -56,14 +60,14 @@ def _savings(ordinary: bytes, toxic: bytes):
     )
 
     def savings(text: str | None) -> tuple[float, float, float]:
-        found = sorted(len(small.compress(p)) - len(full.compress(p)) for p in passages(text))[-3:]
+        found = sorted(len(small.compress(_SLACK + p)) - len(full.compress(_SLACK + p)) for p in passages(text))[-3:]
         return (1.0, max(0, found[-1]), max(0, sum(found) / 3)) if found else (1.0, 0.0, 0.0)
 
     return savings
 
 
 def passages(text: str | None) -> list[bytes]:
-    """A text in lower case, cut into passages of 16 words; a null text has none."""
+    """A text in lower case, cut into passages of 8 words; a null text has none."""
     words = (text or "").lower().encode("utf-8", "replace").split()
     return [b" ".join(words[i : i + PASSAGE_WORDS]) for i in range(0, len(words), PASSAGE_WORDS)]
 

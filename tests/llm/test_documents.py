@@ -218,7 +218,7 @@ def test_toxicity_is_learnt_from_texts(spark):
     def text(i):
         words = invented(80, i, words=5).split()
         if i % 3 == 0:
-            words[i % 40], words[40 + i % 40] = "zorgle", "Blavit!"
+            words[i % 9 :: 9] = ["zorgle", "Blavit!"] * 4 + ["zorgle"] * (len(words[i % 9 :: 9]) - 8)
         return " ".join(words)
 
     texts = [text(i) for i in range(300)]
