@@ -7,7 +7,7 @@
 ``title.ratings.tsv``, ``title.crew.tsv`` and ``name.basics.tsv`` files;
 ``--lines`` names a Parquet table of already numbered lines (file, line_no,
 line). The typed tables, the quarantine and the report are written below
-``--out``: ``tables/`` (partitioned by table) and ``report/``.
+``--out``: ``tables/`` (one folder per table) and ``report/``.
 """
 
 from __future__ import annotations

@@ -1,25 +1,24 @@
 """Batch ingestion of a delivery into typed tables and a quarantine table.
 
-One pass over the raw lines classifies every line and writes all outputs in
-a single job: the rows go to one Parquet dataset partitioned by ``table``
-(``title_basics``, ``title_ratings``, ``title_crew``, ``name_basics`` and
-``quarantine``). Each partition is a table of its own; ``read_ingested`` reads
-one with its typed schema, so Parquet reads only that table's columns. The raw
-text is therefore parsed once, however many tables it feeds.
-
-Every output row keeps ``file`` and ``line_no``, so a line can always be traced
-back to the delivery, and the per-file counts come from the written tables
-rather than from a second parse.
+The output folder holds five Parquet tables: ``title_basics``, ``title_ratings``,
+``title_crew``, ``name_basics`` and ``quarantine``. Each has its own columns only,
+after ``file`` and ``line_no``, so that a row can always be traced back to the
+delivery. A typed table is made from its own file's lines. Invalid lines are
+picked in a pass of their own: checking a line twice costs less than storing
+every row twice, which sharing one pass would take.
 """
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from reelstat.schemas import TABLE_SCHEMAS, TSV_FILES
-from reelstat.sources.tsv import RAW_FIELDS, classify_lines, tsv_line_errors, typed_columns, validate_tsv
+from reelstat.sources.tsv import load_file, tsv_line_errors, validate_tsv
 
 QUARANTINE = "quarantine"
 
@@ -34,56 +33,11 @@ QUARANTINE_SCHEMA = StructType(
 )
 
 
-def _union_fields() -> list[StructField]:
-    """All typed columns of the four tables, each name once, then the quarantine columns."""
-    seen: dict[str, StructField] = {}
-    for schema in TABLE_SCHEMAS.values():
-        for f in schema.fields:
-            seen.setdefault(f.name, StructField(f.name, f.dataType))
-    for name in ("reason", "field", "line"):
-        f = QUARANTINE_SCHEMA[name]
-        seen.setdefault(name, f)
-    return list(seen.values())
-
-
-UNION_FIELDS = _union_fields()
-
-
-def classify_for_ingest(lines: DataFrame) -> DataFrame:
-    """Every line as one wide row: its target table, file, line_no and the typed values.
-
-    Valid lines fill their table's columns; invalid ones go to ``quarantine``
-    with reason, field and the raw line. Unused columns are null, which costs
-    next to nothing in Parquet.
-    """
-    classified = classify_lines(lines)
-    raw = F.col(RAW_FIELDS)
-    valid = F.col("reason").isNull()
-    specs = list(TSV_FILES.values())
-    # One struct per file, filled only for that file's valid lines: each
-    # line's typed values are computed once, by its own file's rules.
-    typed = [
-        F.when(valid & (F.col("file") == F.lit(spec.file)), F.struct(*typed_columns(spec, raw))).alias(f"_t{i}")
-        for i, spec in enumerate(specs)
-    ]
-    table = F.lit(QUARANTINE)
-    for spec in specs:
-        table = F.when(valid & (F.col("file") == F.lit(spec.file)), F.lit(spec.table)).otherwise(table)
-    staged = classified.select(
-        "file", "line_no", "reason", "field", F.when(~valid, F.col("line")).alias("line"),
-        table.alias("table"), *typed,
-    )
-
-    out = [F.col("file"), F.col("line_no")]
-    for f in UNION_FIELDS:
-        if f.name in ("reason", "field", "line"):
-            out.append(F.col(f.name))
-            continue
-        sources = [F.col(f"_t{i}.{f.name}") for i, spec in enumerate(specs) if f.name in spec.columns]
-        value = sources[0] if len(sources) == 1 else F.coalesce(*sources)
-        out.append(value.cast(f.dataType).alias(f.name))
-    out.append(F.col("table"))
-    return staged.select(*out)
+def delivered_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """The rows of every table of a delivery by table name: the four typed ones and ``quarantine``."""
+    tables = {spec.table: load_file(lines, spec.file, keep=("file", "line_no")) for spec in TSV_FILES.values()}
+    # Few lines are invalid; dealing them anew saves every task from writing a tiny file.
+    return tables | {QUARANTINE: tsv_line_errors(lines).hint("rebalance")}
 
 
 def ingest_catalogue(lines: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
@@ -102,12 +56,8 @@ def ingest_catalogue(lines: DataFrame, out_dir: str, strict: bool = False) -> Da
         problems = validate_tsv(lines).limit(1).collect()
         if problems:
             raise ValueError(f"delivery has invalid lines, first kind: {problems[0].asDict()}")
-    (
-        classify_for_ingest(lines)
-        .write.mode("errorifexists")
-        .partitionBy("table")
-        .parquet(out_dir)
-    )
+    for name, rows in delivered_tables(lines).items():
+        rows.write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     return ingest_counts(spark, out_dir)
 
 
@@ -123,10 +73,12 @@ def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Loaded and rejected lines per file, from an ingestion output folder."""
-    written = spark.read.parquet(out_dir).select("file", "table")
+    written = reduce(DataFrame.union, [
+        read_ingested(spark, out_dir, name).select("file", F.lit(name == QUARANTINE).alias("rejected"))
+        for name in (*TABLE_SCHEMAS, QUARANTINE)
+    ])
     return written.groupBy("file").agg(
-        F.count_if(F.col("table") != F.lit(QUARANTINE)).cast("bigint").alias("loaded_rows"),
-        F.count_if(F.col("table") == F.lit(QUARANTINE)).cast("bigint").alias("rejected_rows"),
+        F.count_if(~F.col("rejected")).alias("loaded_rows"), F.count_if("rejected").alias("rejected_rows")
     )
 
 
@@ -135,14 +87,8 @@ def read_ingested(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
 
     Typed tables have ``file`` and ``line_no`` followed by their own columns.
     """
-    if table == QUARANTINE:
-        fields = list(QUARANTINE_SCHEMA.fields)
-    else:
-        fields = [StructField("file", StringType()), StructField("line_no", LongType())] + [
-            StructField(f.name, f.dataType) for f in TABLE_SCHEMAS[table].fields
-        ]
-    schema = StructType(fields + [StructField("table", StringType())])
-    # Reading the root with a filter on the partition column prunes to one
-    # folder and still works when a table received no rows at all.
-    whole = spark.read.schema(schema).parquet(out_dir)
-    return whole.where(F.col("table") == F.lit(table)).select(*[f.name for f in fields])
+    schema = QUARANTINE_SCHEMA
+    if table != QUARANTINE:
+        schema = StructType([*QUARANTINE_SCHEMA.fields[:2], *TABLE_SCHEMAS[table].fields])
+    # A continuous ingestion adds the number of the batch, which is no part of the table.
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, table)).select(*schema.names)

@@ -149,8 +149,8 @@ def _strict_guard(reason: Column, what: str) -> Column:
     )
 
 
-def load_file(lines: DataFrame, file: str, strict: bool = False) -> DataFrame:
-    """Typed rows of one delivered file: one row per valid line, line_no kept.
+def load_file(lines: DataFrame, file: str, strict: bool = False, keep: tuple[str, ...] = ("line_no",)) -> DataFrame:
+    """Typed rows of one delivered file: one row per valid line, after the line's ``keep`` columns.
 
     Invalid lines give no row (``validate_tsv`` reports them). With ``strict``
     the job fails at the first invalid line instead; the check is part of the
@@ -158,8 +158,8 @@ def load_file(lines: DataFrame, file: str, strict: bool = False) -> DataFrame:
     """
     spec = TSV_FILES[file]
     classified = classify_lines(lines.where(F.col("file") == F.lit(file)), (file,))
-    keep = _strict_guard(F.col("reason"), file) if strict else F.col("reason").isNull()
-    return classified.where(keep).select("line_no", *typed_columns(spec, F.col(RAW_FIELDS)))
+    wanted = _strict_guard(F.col("reason"), file) if strict else F.col("reason").isNull()
+    return classified.where(wanted).select(*keep, *typed_columns(spec, F.col(RAW_FIELDS)))
 
 
 def load_title_basics(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,32 +1,26 @@
 """Continuous ingestion of delivered TSV lines.
 
-Every micro-batch of lines is classified exactly as the batch ingestion does
-it and written, in one job, to the same table layout: one Parquet dataset
-partitioned by ``table`` (the four typed tables and ``quarantine``) and by
-``batch_id``. A replayed batch overwrites only its own partitions, so a stop
-and restart at any point neither loses nor repeats a line. Validity is decided
-line by line, so the result does not depend on how lines fall into batches.
+Every micro-batch of lines is checked and typed exactly as the batch ingestion
+does it and added to the same five tables, in a folder of its own per batch. A
+replayed batch overwrites only its own folders, so a stop and restart at any
+point neither loses nor repeats a line. Validity is decided line by line, so the
+result does not depend on how lines fall into batches.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reelstat.plans.ingest import classify_for_ingest
+from reelstat.plans.ingest import delivered_tables
 
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting only this batch's partitions makes a replayed batch idempotent.
-        (
-            classify_for_ingest(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table", "batch_id")
-            .parquet(out_dir)
-        )
+        # Overwriting only this batch's own folders makes a replayed batch idempotent.
+        for name, rows in delivered_tables(batch).items():
+            rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
 
     return write
 

@@ -33,19 +33,29 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-def genre_runtime_stats_streaming(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the title table through the running genre statistics and return the result."""
-    run = new_run_dir(spark, "genre-stats-stream")
-    out_dir, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    query = start_genre_stats_stream(stream_table(spark, table_path(folder, "title_basics")), out_dir, checkpoint)
-    query.awaitTermination()
+def genre_runtime_stats_streaming(spark: SparkSession, folder: str, run_dir: str | None = None,
+                                  files_per_batch: int | None = None) -> DataFrame:
+    """Stream the title table through the running genre statistics and return the result.
+
+    ``run_dir`` holds the run's output and progress. A call with the folder of an
+    earlier run, stopped or finished, goes on with what that has not processed;
+    without it, a new run starts.
+    """
+    run_dir = run_dir or new_run_dir(spark, "genre-stats-stream")
+    out_dir, checkpoint = os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
+    titles = stream_table(spark, table_path(folder, "title_basics"), files_per_batch)
+    start_genre_stats_stream(titles, out_dir, checkpoint).awaitTermination()
     return current_genre_stats(spark, out_dir)
 
 
-def ingest_catalogue_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the delivered lines into typed tables and quarantine; lines per file and outcome."""
-    run = new_run_dir(spark, "ingest-stream")
-    out_dir, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
-    query = start_ingest_stream(stream_table(spark, table_path(folder, "tsv_lines")), out_dir, checkpoint)
-    query.awaitTermination()
+def ingest_catalogue_stream(spark: SparkSession, folder: str, run_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Stream the delivered lines into typed tables and quarantine; lines per file and outcome.
+
+    ``run_dir`` works as in ``genre_runtime_stats_streaming``; the tables are in its folder ``out``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "ingest-stream")
+    out_dir, checkpoint = os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
+    lines = stream_table(spark, table_path(folder, "tsv_lines"), files_per_batch)
+    start_ingest_stream(lines, out_dir, checkpoint).awaitTermination()
     return ingest_counts(spark, out_dir)

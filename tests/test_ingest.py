@@ -87,6 +87,20 @@ def test_strict_ingest_fails_without_writing(spark, scratch):
     assert [tuple(r) for r in ingest_catalogue(ok, out, strict=True).collect()] == [("title.crew.tsv", 1, 0)]
 
 
+def test_written_tables_have_their_own_columns_only(spark, scratch):
+    out = os.path.join(scratch, "some")
+    ingest_catalogue(lines_df(spark, {"title.crew.tsv": ["t|a|b", "bad"]}), out)
+    for spec in TSV_FILES.values():
+        assert spark.read.parquet(os.path.join(out, spec.table)).columns == ["file", "line_no", *spec.columns]
+    assert spark.read.parquet(os.path.join(out, "quarantine")).count() == 1
+
+
+def test_an_empty_delivery_gives_empty_tables(spark, scratch):
+    out = os.path.join(scratch, "none")
+    assert ingest_catalogue(lines_df(spark, {}), out).count() == 0
+    assert read_ingested(spark, out, "name_basics").count() == 0
+
+
 def test_catalogue_report_holds_the_four_answers(spark, sf001):
     report = catalogue_jobs.catalogue_report(spark, sf001).cache()
     lines = read_table(spark, sf001, "tsv_lines")

@@ -7,11 +7,9 @@ import os
 from pyspark.sql import functions as F
 
 from reelstat.plans import catalogue
-from reelstat.plans.ingest import ingest_catalogue, ingest_counts, read_ingested
+from reelstat.plans.ingest import ingest_catalogue, read_ingested
 from reelstat.sources.tables import read_table
-from reelstat.streaming.genre_stats import current_genre_stats, start_genre_stats_stream
-from reelstat.streaming.ingest import start_ingest_stream
-from reelstat.streaming.jobs import stream_table
+from reelstat.streaming.jobs import genre_runtime_stats_streaming, ingest_catalogue_stream
 from tests.conftest import canon
 
 
@@ -41,40 +39,37 @@ def _drop_last_commit(checkpoint):
         os.remove(crc)
 
 
-def test_genre_stats_stream_survives_restart_and_replay(spark, sf001, scratch):
-    titles = read_table(spark, sf001, "title_basics")
-    parts, source = os.path.join(scratch, "parts"), os.path.join(scratch, "source")
-    _split_into_files(titles, parts, 4)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+def _batch_files(out, batch):
+    return sorted(os.path.join(d, f) for d, _, files in os.walk(out) for f in files if f"batch_id={batch}" in d)
+
 
+def _run_with_a_crash(spark, job, table, name, scratch):
+    """Run ``job`` on half of the table's files, lose its last commit, then call it again on all of them."""
+    parts, folder, run = (os.path.join(scratch, x) for x in ("parts", "tables", "run"))
+    source, out = os.path.join(folder, f"{name}.parquet"), os.path.join(run, "out")
+    _split_into_files(table, parts, 4)
     _stage(parts, source, ["p00", "p01"])
-    start_genre_stats_stream(stream_table(spark, source, max_files_per_trigger=1), out, ckpt).awaitTermination()
-    _drop_last_commit(ckpt)
+    job(spark, folder, run, files_per_batch=1)
+    first = _batch_files(out, 0)
+    _drop_last_commit(os.path.join(run, "checkpoint"))
     _stage(parts, source, ["p02", "p03"])
-    start_genre_stats_stream(stream_table(spark, source, max_files_per_trigger=1), out, ckpt).awaitTermination()
-
-    batches = {r.batch_id for r in spark.read.parquet(out).select("batch_id").distinct().collect()}
-    assert len(batches) >= 3
-    got = [tuple(r) for r in current_genre_stats(spark, out).collect()]
-    expected = [tuple(r) for r in catalogue.genre_runtime_stats(titles).collect()]
-    assert canon(got) == canon(expected)
+    result = job(spark, folder, run, files_per_batch=1).collect()
+    assert first and _batch_files(out, 0) == first  # a finished batch isn't done again
+    assert _batch_files(out, 3)
+    return [tuple(r) for r in result], out
 
 
-def test_ingest_stream_equals_batch_ingest_after_restart_and_replay(spark, sf001, scratch):
-    lines = read_table(spark, sf001, "tsv_lines")
-    parts, source = os.path.join(scratch, "parts"), os.path.join(scratch, "source")
-    _split_into_files(lines, parts, 3)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+def test_genre_stats_stream_goes_on_after_a_crash(spark, sf001, scratch):
+    titles = read_table(spark, sf001, "title_basics")
+    got, _ = _run_with_a_crash(spark, genre_runtime_stats_streaming, titles, "title_basics", scratch)
+    assert canon(got) == canon([tuple(r) for r in catalogue.genre_runtime_stats(titles).collect()])
 
-    _stage(parts, source, ["p00"])
-    start_ingest_stream(stream_table(spark, source, max_files_per_trigger=1), out, ckpt).awaitTermination()
-    _drop_last_commit(ckpt)
-    _stage(parts, source, ["p01", "p02"])
-    start_ingest_stream(stream_table(spark, source, max_files_per_trigger=1), out, ckpt).awaitTermination()
 
+def test_ingest_stream_goes_on_after_a_crash_and_equals_batch_ingest(spark, sf001, scratch):
+    lines = read_table(spark, sf001, "tsv_lines")
+    got, out = _run_with_a_crash(spark, ingest_catalogue_stream, lines, "tsv_lines", scratch)
     batch_out = os.path.join(scratch, "batch")
-    expected_counts = [tuple(r) for r in ingest_catalogue(lines, batch_out).collect()]
-    assert canon([tuple(r) for r in ingest_counts(spark, out).collect()]) == canon(expected_counts)
+    assert canon(got) == canon([tuple(r) for r in ingest_catalogue(lines, batch_out).collect()])
     for table in ("title_basics", "title_ratings", "title_crew", "name_basics", "quarantine"):
         streamed = [tuple(r) for r in read_ingested(spark, out, table).collect()]
         batch = [tuple(r) for r in read_ingested(spark, batch_out, table).collect()]
