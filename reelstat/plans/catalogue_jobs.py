@@ -16,6 +16,7 @@ from reelstat.plans import catalogue
 from reelstat.plans.ingest import ingest_catalogue, read_ingested
 from reelstat.session import new_run_dir
 from reelstat.sources.tables import read_table
+from reelstat.sources.text_files import split_text
 
 
 def genre_runtime_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,6 +140,24 @@ def catalogue_report(spark: SparkSession, folder: str) -> DataFrame:
     return report_from_lines(read_table(spark, folder, "tsv_lines"), new_run_dir(spark, "catalogue-report"))
 
 
+QUESTIONS = ("genre_runtime_stats", "acclaimed_titles", "top_title_by_decade_genre", "prolific_people")
+
+
+def catalogue_report_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """The four answers for a delivery of text (``delivery_text``) as one sorted table.
+
+    ``question`` is the place of the answer in ``QUESTIONS``, from 1, and ``name`` the title or the
+    person's name. Rows are sorted by question, decade, genre, name and title_count.
+    """
+    lines = split_text(read_table(spark, folder, "delivery_text")).drop("place")
+    report = report_from_lines(lines, new_run_dir(spark, "catalogue-report"))
+    number = F.array_position(F.array(*[F.lit(q) for q in QUESTIONS]), F.col("report")).cast("int")
+    return report.select(
+        number.alias("question"), "decade", "genre", F.coalesce("title", "name").alias("name"),
+        "avg_runtime", "min_runtime", "max_runtime", "title_count",
+    ).orderBy("question", "decade", "genre", "name", "title_count")
+
+
 def report_from_lines(lines: DataFrame, work_dir: str) -> DataFrame:
     """The four answers for a delivery of raw lines, stacked and told apart by ``report``.
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelstat.plans import refresh
 from reelstat.plans.ingest import ingest_catalogue, quarantine_lines
 from reelstat.session import new_run_dir
 from reelstat.sources import tsv
 from reelstat.sources.tables import read_table
+from reelstat.sources.text_files import split_text
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -199,3 +201,11 @@ SELECT file, CAST(count(*) FILTER (WHERE chk IS NULL) AS BIGINT) AS loaded_rows,
        CAST(count(*) FILTER (WHERE chk IS NOT NULL) AS BIGINT) AS rejected_rows
 FROM checked GROUP BY file"""
 
+
+def refresh_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the four typed tables with the follow-up delivery ``delivery_text``; list what changed.
+
+    The new tables go to a new folder under the cluster's shared checkpoint folder.
+    """
+    lines = split_text(read_table(spark, folder, "delivery_text"))
+    return refresh.refresh_catalogue(folder, lines, new_run_dir(spark, "refreshed-catalogue"))

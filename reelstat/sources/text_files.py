@@ -11,10 +11,12 @@ without sending a file through one task:
    ``monotonically_increasing_id`` values. How Spark cuts files into blocks can
    change between two scans, so nothing is taken from a second one.
 2. The lines of every block are counted, and a running sum over the blocks of
-   each file, in offset order, gives the number of lines before each block.
+   each delivered file, in order, gives the number of lines before each block.
 3. Each line's number is its position plus the lines before its block.
 
-Line numbers start at 1 and count every line, blank ones included.
+Line numbers start at 1 and count every line, blank ones included. A delivered file
+may also be a folder of that name (``title.crew.tsv/``), whose text files follow one
+another in the order of their names.
 """
 
 from __future__ import annotations
@@ -50,11 +52,13 @@ def read_delivery(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     blocks = lines.groupBy("_path", "_block").agg(
         F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_lines")
     )
-    in_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, 0)
+    whole = F.regexp_replace("_path", r"(?<=\.tsv)/[^/]+$", "")
+    in_file = Window.partitionBy(whole).orderBy("_path", "_block").rowsBetween(Window.unboundedPreceding, 0)
     offsets = blocks.select(
         "_path", "_block", (F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first_id")).alias("_shift")
     )
-    numbered = lines.join(offsets, ["_path", "_block"], "inner")
+    numbered = lines.join(offsets, ["_path", "_block"], "inner").withColumn(
+        "_name", F.when(whole == F.col("_path"), F.col("_name")).otherwise(F.regexp_extract(whole, "[^/]+$", 0)))
     return numbered.select(
         _strip_compression(F.col("_name")).alias("file"),
         (F.col("_id") + F.col("_shift") + F.lit(1)).alias("line_no"),
@@ -69,6 +73,17 @@ def _strip_compression(name):
     return out
 
 
+def split_text(texts: DataFrame) -> DataFrame:
+    """The lines of delivered text (file, line_no, text): file, line_no, place and line.
+
+    A line ends at LF, CR LF or CR, which is not part of it; an end at the end of the text starts no
+    further line. ``place`` is the line's number within its text, from 0.
+    """
+    ends = r"\r\n|\n|\r"
+    lines = F.split(F.regexp_replace("text", rf"({ends})\z", ""), ends)
+    return texts.select("file", "line_no", F.posexplode(lines).alias("place", "line"))
+
+
 def delivery_paths(folder: str) -> list[str]:
     """The four catalogue files of a delivery folder, as paths."""
     return [os.path.join(folder, name) for name in TSV_FILES]
