@@ -15,7 +15,6 @@ not, so only those are grouped exactly:
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,8 +180,3 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     return own.join(by_doc, ["doc", "text_key"], "left").select(
         F.col("doc_id").cast("long"), "text", "stretches").mapInArrow(
         _drop, "doc_id long, n_words long, n_removed long, kept string")
-
-
-def digest(text: str) -> str:
-    """SHA-256 of a text in UTF-8, as lower-case hexadecimal digits."""
-    return hashlib.sha256(text.encode()).hexdigest()
