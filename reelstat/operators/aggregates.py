@@ -59,11 +59,6 @@ def group_argmax(df: DataFrame, keys: Sequence[str], score: str, tie_breakers: S
     return best.select(*out)
 
 
-def group_count_if(df: DataFrame, keys: Sequence[str], predicate: Column, name: str = "title_count") -> DataFrame:
-    """Rows satisfying ``predicate`` per key; keys whose count is zero are kept."""
-    return df.groupBy(*keys).agg(F.count_if(F.coalesce(predicate, F.lit(False))).alias(name))
-
-
 def group_collect(df: DataFrame, key: str, value: str, key_name: str, list_name: str) -> DataFrame:
     """All values of each key (null keys excluded), sorted ascending, repeats kept.
 

@@ -117,8 +117,19 @@ FROM title_basics WHERE primaryTitle IS NOT NULL GROUP BY primaryTitle
 """
 
 
-def group_nested(spark: SparkSession, folder: str) -> DataFrame:
-    """Rated movies of 1900-1999 indexed by decade, then genre, then title id."""
+def ids_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Title ids in the order of their names: ``group_collect`` in rows, for names with very many ids."""
+    named = _titles(spark, folder).where(F.col("primaryTitle").isNotNull())
+    return named.select(F.col("primaryTitle").alias("title"), "tconst").orderBy("title", "tconst")
+
+
+IDS_BY_TITLE_SQL = """
+SELECT primaryTitle AS title, tconst FROM title_basics WHERE primaryTitle IS NOT NULL ORDER BY title, tconst
+"""
+
+
+def _rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """(decade, genre, tconst) of rated movies of 1900-1999."""
     titles = _titles(spark, folder).where(
         (F.col("titleType") == F.lit("movie"))
         & F.col("primaryTitle").isNotNull()
@@ -126,8 +137,26 @@ def group_nested(spark: SparkSession, folder: str) -> DataFrame:
         & F.col("startYear").between(1900, 1999)
     )
     rated = joins.semi_join_rated_titles(titles, _ratings(spark, folder))
-    entries = rated.select(decade_col("startYear", 1900).alias("decade"), F.explode("genres").alias("genre"), "tconst")
-    return aggregates.group_nested(entries, "decade", "genre", "tconst", "genre_titles")
+    return rated.select(decade_col("startYear", 1900).alias("decade"), F.explode("genres").alias("genre"), "tconst")
+
+
+def rated_movies_by_decade_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated movies of 1900-1999 by decade, genre and id: ``group_nested`` in rows, for any number of movies."""
+    return _rated_movies(spark, folder).orderBy("decade", "genre", "tconst")
+
+
+RATED_MOVIES_BY_DECADE_GENRE_SQL = """
+SELECT CAST(trunc((startYear - 1900) / 10) AS INTEGER) AS decade, unnest(genres) AS genre, tconst
+FROM title_basics
+WHERE titleType = 'movie' AND primaryTitle IS NOT NULL AND startYear BETWEEN 1900 AND 1999
+  AND tconst IN (SELECT tconst FROM title_ratings)
+ORDER BY decade, genre NULLS FIRST, tconst
+"""
+
+
+def group_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated movies of 1900-1999 indexed by decade, then genre, then title id."""
+    return aggregates.group_nested(_rated_movies(spark, folder), "decade", "genre", "tconst", "genre_titles")
 
 
 # --- column functions -------------------------------------------------------

@@ -85,12 +85,6 @@ def test_argmax_breaks_ties_by_title_then_id(spark):
     assert canon(got) == canon([(1, 7.0, "Zed", "x1"), (2, 5.5, "a", "y2")])
 
 
-def test_count_if_keeps_zero_groups(spark):
-    df = spark.createDataFrame([("a", 2015), ("a", 1999), ("b", None)], "k string, y int")
-    got = [tuple(r) for r in aggregates.group_count_if(df, ["k"], F.col("y").between(2010, 2021)).collect()]
-    assert canon(got) == canon([("a", 1), ("b", 0)])
-
-
 def test_nested_grouping(spark):
     df = spark.createDataFrame([(0, "D", "t2"), (0, "D", "t1"), (0, "A", "t3"), (1, "D", "t4"), (1, None, "t5")],
                                "d int, g string, t string")
