@@ -117,14 +117,18 @@ def _spans(kind: Kind, text: Column) -> Column:
     return F.when(text.rlike(kind.needs), F.transform(kept, scored)).otherwise(none)
 
 
+def _all_spans(text: str) -> Column:
+    column = F.coalesce(F.col(text), F.lit(""))
+    return F.concat(*[_spans(kind, column) for kind in KINDS])
+
+
 def with_spans(docs: DataFrame, text: str = "text", into: str = "pii") -> DataFrame:
     """``docs`` with a column ``into``: an array of (start, end, kind, score), kind by kind.
 
     Spans of one kind don't overlap; those of different kinds may. The score is 0.6, or 1.0 with a
     word nearby that speaks for the kind. A null text has no spans.
     """
-    column = F.coalesce(F.col(text), F.lit(""))
-    return docs.withColumn(into, F.concat(*[_spans(kind, column) for kind in KINDS]))
+    return docs.withColumn(into, _all_spans(text))
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -133,8 +137,6 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     Of overlapping spans, the one that starts first names the place; both are covered. A null text
     stays null, and all other columns stay as they are.
     """
-    found = with_spans(docs, text, "_pii")
-    order = F.array_sort(F.col("_pii"))
     state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def cover(s: Column, span: Column) -> Column:
@@ -142,6 +144,10 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
         parts = F.when(span["start"] < s["at"], s["parts"]).otherwise(F.concat(s["parts"], F.array(fresh)))
         return F.struct(F.greatest(s["at"], span["end"]).alias("at"), parts.alias("parts"))
 
-    covered = F.aggregate(order, state, cover, lambda s: F.concat(F.array_join(s["parts"], ""),
-                                                                  F.substr(F.col(text), s["at"] + 1)))
-    return found.withColumn(text, F.when(F.size("_pii") > 0, covered).otherwise(F.col(text))).drop("_pii")
+    def covered(spans: Column) -> Column:
+        hidden = F.aggregate(spans, state, cover, lambda s: F.concat(F.array_join(s["parts"], ""),
+                                                                     F.substr(F.col(text), s["at"] + 1)))
+        return F.when(F.size(spans) > 0, hidden).otherwise(F.col(text))
+
+    # An array of one element gives the spans a name without adding a column.
+    return docs.withColumn(text, F.transform(F.array(F.array_sort(_all_spans(text))), covered)[0])
