@@ -1,15 +1,16 @@
 """Toxicity by compression distance: which of two dictionaries makes a passage shorter?
 
 One zstandard dictionary is trained on ordinary text. The other holds the same
-content and, besides, the wording found to set toxic documents apart, so a
-passage's two compressed lengths differ only by what is toxic in it.
-A document's largest savings are turned into a probability that is calibrated on
-the labelled documents. The dictionaries are made of the training texts alone:
+content and, besides, the words and word beginnings found to set toxic documents
+apart, so a passage's two compressed lengths differ only by what is toxic in it.
+A document's savings are turned into a probability that is calibrated on the
+labelled documents. The dictionaries are made of the training texts alone:
 no word lists.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +29,9 @@ from reelstat.llm.tables import bounded_sample
 SAMPLE = 6000
 LONGEST = 50_000
 PASSAGE_WORDS = 8
-ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 16_384, 4_096, 3
+ORDINARY_BYTES, LEVEL = 16_384, 3
+# Letters of a word beginning that several words of a text share.
+SHORTEST_PART, LONGEST_PART = 4, 12
 
 # zstandard stores what it can't make shorter as it is, whatever the dictionary. With blanks in
 # front, every passage gets shorter, so that the two lengths can always be compared.
@@ -50,18 +53,23 @@ class Model:
 
 
 def _savings(ordinary: bytes, toxic: bytes):
-    """A function from a text to (1, largest saving, mean of its three largest savings) in bytes."""
+    """A function from a text to savings in bytes: 1, the largest, the mean of the three largest, the mean."""
     small, full = (
         zstandard.ZstdCompressor(
             level=LEVEL, write_content_size=False,
             dict_data=zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-        # Both have the same size, as zstandard picks its search effort by that.
-        for d in (bytes(len(toxic)) + ordinary, toxic + ordinary)
+        # Both have the same size, as zstandard picks its search effort by that. Where two places of a
+        # dictionary share a slot of its index, the later one is found, so the toxic part comes last;
+        # the last 8 bytes are not indexed.
+        for d in (ordinary + bytes(len(toxic) + 8), ordinary + toxic + bytes(8))
     )
 
-    def savings(text: str | None) -> tuple[float, float, float]:
-        found = sorted(len(small.compress(_SLACK + p)) - len(full.compress(_SLACK + p)) for p in passages(text))[-3:]
-        return (1.0, max(0, found[-1]), max(0, sum(found) / 3)) if found else (1.0, 0.0, 0.0)
+    def savings(text: str | None) -> tuple[float, float, float, float]:
+        found = sorted(len(small.compress(_SLACK + p)) - len(full.compress(_SLACK + p)) for p in passages(text))
+        if not found:
+            return 1.0, 0.0, 0.0, 0.0
+        # A text of few passages counts as one of four, so that a single small saving says little.
+        return 1.0, max(0, found[-1]), max(0, sum(found[-3:]) / 3), sum(found) / max(4, len(found))
 
     return savings
 
@@ -72,23 +80,35 @@ def passages(text: str | None) -> list[bytes]:
     return [b" ".join(words[i : i + PASSAGE_WORDS]) for i in range(0, len(words), PASSAGE_WORDS)]
 
 
+def _parts(text: str) -> set[str]:
+    """A text's words, as " word ", and the beginnings that several different words share, as " begin"."""
+    words = set(re.findall(r"\w{3,}", text.lower()))
+    begins = Counter(f" {w[:n]}" for w in words for n in range(SHORTEST_PART, min(len(w), LONGEST_PART + 1)))
+    return {f" {w} " for w in words} | {b for b, n in begins.items() if n > 1}
+
+
 def distinctive(toxic: list[str], ordinary: list[str]) -> list[str]:
-    """Words that set toxic documents apart, the most telling ones last.
+    """Words and word beginnings that set toxic documents apart, the most telling ones last.
 
-    A candidate is at least ten times as frequent among toxic documents. Each document shares one
-    vote among its candidates, so the many odd words of one topic or of a copied text count for
-    little; words with under a quarter of the most votes are dropped.
+    Each is judged on its own, so an insult of a rare language counts as much as a common one. Its
+    evidence is the log-likelihood ratio of its toxic documents to those expected if it were as
+    frequent there as elsewhere. It has to be so strong that chance would rarely bring a single one
+    among all candidates. Copies of a text count once. Of parts that contain each other, the most
+    telling one is taken.
     """
-    seen = [[set(re.findall(r"\w{3,}", t.lower())) for t in texts] for texts in (toxic, ordinary)]
-    there, here = (Counter(w for words in s for w in words) for s in seen)
-    rate = 10 * len(toxic) / max(1, len(ordinary))
-    odd = {w for w, n in there.items() if n > 1 and n > rate * (here[w] + 0.5)}
-    votes: Counter = Counter()
-    for words in seen[0]:
-        own = words & odd
-        votes.update({w: 1 / len(own) for w in own})
-    least = max(votes.values(), default=0) / 4
-    return sorted((w for w in votes if votes[w] >= least), key=lambda w: (votes[w], w))
+    toxic, ordinary = set(toxic), set(ordinary)
+    there = Counter(p for text in toxic for p in _parts(text))
+    here = Counter(p for text in ordinary for p in _parts(text) if p in there)
+    evidence = {}
+    for part, n in there.items():
+        expected = len(toxic) * (here[part] + 0.5) / max(1, len(ordinary))
+        if n > expected and (e := n * math.log(n / expected) - n + expected) > math.log(100 * len(there)):
+            evidence[part] = e
+    found: list[str] = []
+    for part in sorted(evidence, key=lambda p: (-evidence[p], -len(p), p)):
+        if not any(part in f or f in part for f in found):
+            found.append(part)
+    return found[::-1]
 
 
 def _trained(samples: list[bytes]) -> bytes:
@@ -105,12 +125,12 @@ def train(toxic: list[str], ordinary: list[str], share: float) -> Model:
     Without toxic examples every document scores close to 0.
     """
     plain = _trained([p for t in ordinary for p in passages(t)])
-    marked = "".join(f" {w} " for w in distinctive(toxic, ordinary)).encode()[-TOXIC_BYTES:]
+    marked = "".join(distinctive(toxic, ordinary)).encode()
     savings = _savings(plain, marked)
-    x = np.array([savings(t) for t in [*toxic, *ordinary]]).reshape(-1, 3)
+    x = np.array([savings(t) for t in [*toxic, *ordinary]]).reshape(-1, 4)
     y = np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])
     weight = np.repeat([share / max(1, len(toxic)), (1 - share) / max(1, len(ordinary))], [len(toxic), len(ordinary)])
-    return Model(plain, marked, tuple(_logistic(x, y, weight)) if len(toxic) else (-7.0, 0.0, 0.0))
+    return Model(plain, marked, tuple(_logistic(x, y, weight)) if len(toxic) else (-7.0, 0.0, 0.0, 0.0))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:

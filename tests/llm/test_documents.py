@@ -232,6 +232,25 @@ def test_toxicity_is_learnt_from_texts(spark):
     assert toxicity.train([], [], 0.0).scorer()(None) < 0.01
 
 
+def test_toxicity_of_a_rare_language_is_learnt_from_word_beginnings():
+    # Made-up words: "zorgle" is a common insult; in the rare language, insults are forms of "quampish".
+    def text(i, insult):
+        words = invented(60, i).split()
+        for k in range(5, 60, 12):
+            words[k] = insult(i + k) if insult else words[k]
+        return " ".join(words)
+
+    def rare(k):
+        return f"quampish{'bdfgk'[k % 5]}{'aeiou'[k // 5 % 5]}{'lmnrs'[k // 25 % 5]}"
+
+    toxic = [text(i, lambda k: "zorgle") for i in range(150)] + [text(i, rare) for i in range(150, 170)]
+    plain = [text(i, None) for i in range(200, 600)]
+    assert {" zorgle ", " quampish"} <= set(toxicity.distinctive(toxic, plain))
+    score = toxicity.train(toxic, plain, share=0.1).scorer()
+    scores = [score(text(i, rare if i % 2 else None)) for i in range(700, 760)]
+    assert _ranks_well(scores, [i % 2 for i in range(700, 760)]) > 0.9
+
+
 def test_digest_of_kept_text(spark):
     row = substrings.without_repeats(frame(spark, [(1, "a  b\nc")])).select(F.sha2("kept", 256), "n_words").first()
     assert tuple(row) == (hashlib.sha256(b"a b c").hexdigest(), 3)
