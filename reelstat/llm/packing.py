@@ -37,16 +37,27 @@ class WordTokenizer:
     """Token ids of texts for a tokenizer that ignores case, drops white space and never merges across it.
 
     Each distinct word is tokenised once and then remembered; a text's new words go through the
-    tokenizer together, as one line.
+    tokenizer together, as one line. The tokenizer's special tokens are known by their exact names.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items() if t.special}
+        self._special = {name: np.array([i], "<u4") for name, i in special.items()}
+        self._names = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        # Words are in lower case by the time they are tokenised, and no longer tell <|X|> from <|x|>.
+        self._tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {b"": b""}
 
     def ids(self, text: str) -> np.ndarray:
         """The ids of ``text``, as unsigned 32-bit numbers."""
+        parts, at = [], 0
+        for name in self._names.finditer(text):
+            parts += [self._ordinary_ids(text[at : name.start()]), self._special[name[0]]]
+            at = name.end()
+        return np.concatenate([*parts, self._ordinary_ids(text[at:])]) if parts else self._ordinary_ids(text)
+
+    def _ordinary_ids(self, text: str) -> np.ndarray:
         data = text.encode("utf-8", "replace").lower().replace(b"\n", b" ")
         parts = _LETTER_THEN_MARK.sub(rb"\1 \2", data).split(b" ")
         new = [w for w in set(parts) if w not in self._known]

@@ -139,8 +139,8 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
 def test_packing_round_trip(spark, odd_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coder = Tokenizer.from_file(path)
-    coder.encode_special_tokens = True
-    rows = [r for r in odd_rows if r[0] is not None and r[0] != 14] + [(50, "Don't stop, it's <|endoftext|> a—b. ΟΔΟΣ,x")]
+    rows = [r for r in odd_rows if r[0] is not None and r[0] != 14] + [
+        (50, "Don't stop, it's <|endoftext|> a—b. ΟΔΟΣ,x"), (51, "One<|endoftext|><|startoftext|>two, <|ENDOFTEXT|> <|endoftext|")]
     found = packing.pack(frame(spark, rows), path, size=256, group=4).collect()
     for doc_id, text in rows:
         ids = np.array([*coder.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
