@@ -26,6 +26,8 @@ _ALT = re.compile(r"\balt\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset("head script style template title noscript iframe datalist object canvas svg noembed noframes".split())
+# What may stand in a head; anything else ends it.
+HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title head html".split())
 # Blocks with a blank line around them, and those that just start a new line.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure fieldset hr".split())
 BLOCKS = SPACED | frozenset(
@@ -36,7 +38,7 @@ IMPLIED = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "caption"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
     "tbody": ({"thead", "tbody", "caption"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
-    "option": ({"option"}, {"select"}), "body": ({"head"}, {"html"}),
+    "option": ({"option"}, {"select"}),
 }
 _CELLS = {"td", "th"}
 # Elements nested deeper than this become siblings, so that no page is too deep to walk.
@@ -67,9 +69,15 @@ def parse(page: str) -> Element:
             if stack[i].tag in scope:
                 return
 
+    def add_text(text: str) -> None:
+        text = html.unescape(text)
+        if stack[-1].tag == "head" and text.strip(" \t\n\f\r"):
+            stack.pop()
+        stack[-1].children.append(text)
+
     while match := _TOKEN.search(page, at):
         if match.start() > at:
-            stack[-1].children.append(html.unescape(page[at : match.start()]))
+            add_text(page[at : match.start()])
         at = match.end()
         tag = (match[2] or "").lower()
         if not tag:
@@ -77,6 +85,8 @@ def parse(page: str) -> Element:
         if match[1]:
             close({tag}, {"table"} if tag not in ("table", "body", "html") else set())
             continue
+        if stack[-1].tag == "head" and tag not in HEAD:
+            stack.pop()
         if tag in IMPLIED:
             close(*IMPLIED[tag])
         if tag in BLOCKS:
@@ -89,7 +99,7 @@ def parse(page: str) -> Element:
             at = end.end()
         elif tag not in VOID and len(stack) < DEEPEST:
             stack.append(element)
-    stack[-1].children.append(html.unescape(page[at:]))
+    add_text(page[at:])
     return root
 
 
