@@ -143,7 +143,8 @@ def _lines(element: Element, pre: bool = False) -> list[str]:
             if tag == "br":
                 run.append("\n")
             elif tag == "img":
-                run.append(next(filter(None, (_ALT.search(child.attributes) or [""])[1:]), "") if child.attributes else "")
+                alt = _ALT.search(child.attributes)
+                run.append(html.unescape(next(filter(None, alt.groups()), "")) if alt else "")
             elif tag in BLOCKS:
                 flush()
                 if tag == "li":
