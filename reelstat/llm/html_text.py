@@ -15,12 +15,12 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# A name and, after "=", a value in quotes or one that ends at white space. A quote elsewhere means nothing.
+_ATTRIBUTE = (r"[\s/]*+([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"'>][^\s>]*+)|(?=>))|(?!\s*+=))")
+_ATTRIBUTES = re.compile(_ATTRIBUTE, re.A)
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:" + _ATTRIBUTE + r")*+)[\s/]*+>", re.S | re.A)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|type\s*=\s*[\"']?hidden", re.I)
-_STYLE = re.compile(r"\bstyle\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
-_ALT = re.compile(r"\balt\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 # Elements without content, those whose content is no markup, and those that are never shown.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -52,7 +52,7 @@ class Element:
     """An element of a page; ``children`` are elements and strings."""
 
     tag: str
-    attributes: str = ""
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
 
 
@@ -91,7 +91,7 @@ def parse(page: str) -> Element:
             close(*IMPLIED[tag])
         if tag in BLOCKS:
             close({"p"}, _CELLS | {"table", "li", "div", "section", "article", "blockquote"})
-        element = Element(tag, match[3])
+        element = Element(tag, _attributes(match[3]) if match[3] else {})
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>|\\Z", re.I).search(page, at)
@@ -103,18 +103,18 @@ def parse(page: str) -> Element:
     return root
 
 
-def _visible(element: Element) -> bool:
-    if element.tag in UNSEEN:
-        return False
-    if not element.attributes:
-        return True
-    style = _STYLE.search(element.attributes)
-    return not (style and _HIDDEN_STYLE.search(style[1])) and not _HIDDEN.search(_quoted_out(element.attributes))
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes by name in lower case; of those that repeat a name, the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTES.findall(text):
+        found.setdefault(name.lower(), html.unescape("".join(values)))
+    return found
 
 
-def _quoted_out(attributes: str) -> str:
-    """Attributes without their quoted values, but for that of ``type``."""
-    return re.sub(r"(?<!type=)(\"[^\"]*\"|'[^']*')", "''", attributes)
+def _visible(element: Element) -> bool:
+    own = element.attributes
+    return not (element.tag in UNSEEN or "hidden" in own or own.get("type", "").lower() == "hidden"
+                or _HIDDEN_STYLE.search(own.get("style", "")))
 
 
 def _lines(element: Element, pre: bool = False) -> list[str]:
@@ -143,8 +143,7 @@ def _lines(element: Element, pre: bool = False) -> list[str]:
             if tag == "br":
                 run.append("\n")
             elif tag == "img":
-                alt = _ALT.search(child.attributes)
-                run.append(html.unescape(next(filter(None, alt.groups()), "")) if alt else "")
+                run.append(child.attributes.get("alt", ""))
             elif tag in BLOCKS:
                 flush()
                 if tag == "li":
@@ -178,13 +177,13 @@ def _table(table: Element) -> list[str]:
             elif _visible(child):
                 if child.tag == "tr":
                     cells = [c for c in child.children if isinstance(c, Element) and _visible(c)]
-                    stray = Element("td", "", [c for c in child.children if isinstance(c, str)])
-                    rows.append([" ".join(" ".join(_lines(Element("td", "", [c] if c.tag not in _CELLS else c.children))).split())
+                    stray = Element("td", {}, [c for c in child.children if isinstance(c, str)])
+                    rows.append([" ".join(" ".join(_lines(Element("td", {}, [c] if c.tag not in _CELLS else c.children))).split())
                                  for c in [*cells, *([stray] if any(s.strip() for s in stray.children) else [])]])
                 elif child.tag in ("thead", "tbody", "tfoot"):
                     walk(child)
                 else:
-                    out.extend(line for line in _lines(Element("td", "", [child])) if line)
+                    out.extend(line for line in _lines(Element("td", {}, [child])) if line)
 
     walk(table)
     widths = [min(WIDEST, max(len(row[i]) for row in rows if i < len(row))) for i in range(max(map(len, rows), default=0))]
