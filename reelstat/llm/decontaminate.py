@@ -82,7 +82,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages that documents (doc_id, text) share with benchmark items (item_id, text).
 
     One row per overlap: doc_id, item_id, doc_start, item_start, words and same_words; positions
-    count words, from 0. An overlap starts and ends with equal words. Texts under 12 words, nulls
+    count words, from 0. An overlap has at least 12 words, four fifths of them equal, starts and ends
+    with equal words and is as long as that allows, so two overlaps may share words. Texts under 12 words, nulls
     included, overlap with nothing. Rows without an id are left out, as nobody could tell which
     they are. Rows that repeat an id are compared one by one, and each distinct overlap is
     returned once.
@@ -108,24 +109,25 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, placed in zip(*(c.to_pylist() for c in batch.columns)):
             own = words(text)
             for p in placed:
-                if overlap := best_overlap(own, words(p["item"]), p["shift"]):
-                    found.append((doc_id, p["item_id"], *overlap))
+                found += [(doc_id, p["item_id"], *o) for o in shared_passages(own, words(p["item"]), p["shift"])]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, f)) for f in found], schema=schema)
 
 
-def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int, int] | None:
-    """(doc_start, item_start, words, same words) of the best overlap if the item is laid over the
-    document at ``shift``: equal words count 1, others -4. None if it is too short or too unlike."""
+def shared_passages(doc: np.ndarray, item: np.ndarray, shift: int) -> list[tuple[int, int, int, int]]:
+    """(doc_start, item_start, words, same words) of every overlap if the item is laid over the document
+    at ``shift``, but for those that lie within a longer one."""
     first, last = max(0, -shift), min(len(item), len(doc) - shift)
     if last - first < SHORTEST:
-        return None
+        return []
     same = item[first:last] == doc[first + shift : last + shift]
+    starts = np.flatnonzero(same)
+    # Enough words from i to j are equal if sums[j] >= sums[i].
     sums = np.concatenate(([0], np.cumsum(np.where(same, 1, -MISMATCH))))
-    gain = sums - np.minimum.accumulate(sums)
-    end = int(gain.argmax())
-    start = int(sums[: end + 1][::-1].argmin())
-    start = end - start
-    n, equal = end - start, int(same[start:end].sum())
-    if n < SHORTEST or equal < 0.8 * n:
-        return None
-    return first + start + shift, first + start, n, equal
+    # The largest sum from each place on never rises, so the last place with a sum can be searched.
+    ahead = np.maximum.accumulate(sums[::-1])
+    ends = len(sums) - 1 - np.searchsorted(ahead, sums[starts])
+    # Back to the last equal word.
+    ends = np.maximum.accumulate(np.where(same, np.arange(1, len(sums)), 0))[ends - 1]
+    longest = ends > np.concatenate(([0], np.maximum.accumulate(ends)[:-1])) if len(ends) else ends > 0
+    return [(first + i + shift, first + i, j - i, int(same[i:j].sum()))
+            for i, j in zip(starts[longest].tolist(), ends[longest].tolist()) if j - i >= SHORTEST]

@@ -136,6 +136,25 @@ def test_benchmark_passages_are_found_despite_replaced_words(spark):
     assert decontaminate.overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_longest_overlap_is_found():
+    def replaced(n, places):
+        item = np.arange(n)
+        doc = np.where(np.isin(item, places), -1, item)
+        return decontaminate.shared_passages(doc, item, 0)
+
+    assert replaced(20, [5, 10, 15]) == [(0, 0, 20, 17)]
+    assert replaced(50, range(4, 50, 5)) == [(0, 0, 49, 40)]
+    assert replaced(60, range(15, 40)) == [(0, 0, 15, 15), (40, 40, 20, 20)]
+    rng = np.random.default_rng(8)
+    for _ in range(200):
+        same = rng.random(40) < rng.choice([0.5, 0.75, 0.9])
+        fits = [(i, j) for i in range(40) for j in range(i + 12, 41)
+                if same[i] and same[j - 1] and 5 * same[i:j].sum() >= 4 * (j - i)]
+        expected = [(i, i, j - i, same[i:j].sum()) for i, j in fits
+                    if not any(a <= i and j <= b and (a, b) != (i, j) for a, b in fits)]
+        assert replaced(40, np.flatnonzero(~same)) == expected
+
+
 def test_packing_round_trip(spark, odd_rows):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     coder = Tokenizer.from_file(path)
