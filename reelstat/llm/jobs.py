@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm import decontaminate, html_text, packing, pii, quality, simhash, substrings, toxicity, warc
+from reelstat.llm import (
+    alignment,
+    decontaminate,
+    divergence,
+    html_text,
+    language,
+    packing,
+    pii,
+    quality,
+    simhash,
+    substrings,
+    toxicity,
+    warc,
+)
 from reelstat.llm.tables import splittable_join
 from reelstat.session import new_run_dir
 from reelstat.sources.tables import read_table
@@ -15,6 +28,7 @@ from reelstat.sources.tables import read_table
 # Scores from this one on count as a yes.
 THRESHOLD = 0.3
 TOKENIZER = "word_bpe_49k.json"
+BYTE_LEVEL_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def _fold(folds: int) -> Column:
@@ -59,9 +73,9 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     return decontaminate.overlaps(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
-def tokenizer_path() -> str:
-    """The tokenizer's vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer's vocabulary file, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +129,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return splittable_join(records, held, "payload_digest", "left").select(
         "page_id", F.when(revisit, F.col("full")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         "payload_digest", "record_type", F.when(revisit, F.col("refers_to")).alias("refers_to"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from four folds in five; the fifth is held out."""
+    docs = read_table(spark, folder, "documents")
+    found = language.prediction_column(language.fit(docs.where(_fold(5) != 0)))
+    return docs.select("doc_id", (_fold(5) == 0).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", "found.lang_pred", "found.score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens of two tokenizers line up, and how common its linked pairs are."""
+    return alignment.aligned_documents(read_table(spark, folder, "documents"), tokenizer_path(BYTE_LEVEL_TOKENIZER),
+                                       tokenizer_path(PIECE_TOKENIZER))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each language's sources differ from each other, and the terms that stand out in each."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
