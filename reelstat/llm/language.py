@@ -86,6 +86,8 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 def train(texts: list[str], langs: list[str], weight: list[float], rarity: np.ndarray, seed: int = 0) -> Model:
     """A model from example texts, each with a weight; without examples it determines nothing."""
     languages = tuple(sorted(set(langs)))
+    if not languages:
+        return Model((), rarity, np.zeros((SLOTS, 0)), np.zeros(0), 1.0)
     k = len(languages)
     examples = [(*described(t, rarity), languages.index(lang), w) for t, lang, w in zip(texts, langs, weight)]
     # The last slot holds the bias, which is always on and never shrunk.
