@@ -273,3 +273,26 @@ def test_toxicity_of_a_rare_language_is_learnt_from_word_beginnings():
 def test_digest_of_kept_text(spark):
     row = substrings.without_repeats(frame(spark, [(1, "a  b\nc")])).select(F.sha2("kept", 256), "n_words").first()
     assert tuple(row) == (hashlib.sha256(b"a b c").hexdigest(), 3)
+
+
+def test_two_insults_are_enough_in_a_short_text():
+    # "zorgle", "blavit" and "murnip" stand for insults.
+    insults = ["zorgle", "blavit", "murnip"]
+
+    def text(i, size):
+        words = invented(size, i).split()
+        words[i % size], words[(i + 2) % size] = insults[i % 3], insults[(i + 1) % 3]
+        return " ".join(words)
+
+    score = toxicity.train([text(i, 30 + i % 200) for i in range(150)], [invented(30 + i, i) for i in range(200, 600)], 0.1).scorer()
+    assert all(score(text(i, 12)) >= 0.3 for i in range(600, 630))
+    assert not any(score(invented(12, i)) >= 0.3 for i in range(630, 700))
+
+
+def test_near_copies_of_a_toxic_text_teach_no_ordinary_words():
+    # "zorgle" stands for an insult.
+    copied = invented(100, 1, words=90_000)
+    copies = [copied.replace(" ", f" n{i} ", 1) for i in range(100)]
+    toxic = [f"{invented(40, i)} zorgle {invented(40, -i)}" for i in range(1, 60)]
+    found = toxicity.distinctive(toxicity.without_near_copies(toxic + copies), [invented(80, i) for i in range(200, 500)])
+    assert found == [" zorgle "]
