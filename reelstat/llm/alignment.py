@@ -25,6 +25,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -43,6 +44,9 @@ _CACHED_WORDS, _LONGEST_CACHED = 250_000, 64
 # Both tokenizers start a new token at a space after anything but white space, and neither looks
 # across it, so what lies between two such places can be tokenised on its own.
 _NEXT_WORD = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+_SPACE_AFTER_BLANK = re.compile(r"\s ")
+# How a byte-level vocabulary of this kind cuts a text before it merges bytes.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DIGEST = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _RUN = "part int, chunk long, pairs binary, holders binary, docs binary, links binary"
@@ -52,19 +56,23 @@ class PairedTokenizer:
     """Aligned tokens of texts; each distinct word is tokenised once and then remembered."""
 
     def __init__(self, byte_level_path: str, piece_path: str):
-        self._a = Tokenizer.from_file(byte_level_path)
-        self._a.encode_special_tokens = True
+        vocabulary = Tokenizer.from_file(byte_level_path)
         self._b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
         byte_of = {c: bytes([b]) for b, c in byte_level_characters().items()}
-        special = self._a.get_added_tokens_decoder()
-        self._a_bytes = {i: t.encode() if i in special else b"".join(byte_of[c] for c in t)
-                         for t, i in self._a.get_vocab().items()}
+        ordinary = {b"".join(byte_of[c] for c in t): i for t, i in vocabulary.get_vocab(with_added_tokens=False).items()
+                    if i not in vocabulary.get_added_tokens_decoder()}
+        # Ids are in the order of the merges, so they also say which merge goes first.
+        self._a = tiktoken.Encoding("byte level", pat_str=_CUTS, mergeable_ranks=ordinary, special_tokens={})
+        tokens = {i: t for t, i in ordinary.items()}
+        self._a_bytes = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
             for i, p in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
+        self._a_sizes, self._b_sizes = (np.array([len(t) for t in side]) for side in (self._a_bytes, self._b_bytes))
+        ids = np.arange(max(len(self._a_bytes), len(self._b_bytes)))
+        self._names = ids.astype(str).astype(object)
         # Where the pairs of each id of A begin; the id of B is added.
-        self._first_pair = [((i % PARTS) << (ID_BITS - PART_BITS) | i // PARTS) << ID_BITS
-                            for i in range(max(self._a_bytes) + 1)]
+        self._first_pair = ((ids % PARTS << (ID_BITS - PART_BITS) | ids // PARTS) << ID_BITS).astype(np.uint64)
         self._known: dict[str, tuple | None] = {}
 
     def groups(self, text: str) -> tuple[str, np.ndarray, int, int] | None:
@@ -74,43 +82,59 @@ class PairedTokenizer:
         """
         if not text:
             return None
-        words = _NEXT_WORD.split(text)
+        plain = text[0] != " " != text[-1] and not _SPACE_AFTER_BLANK.search(text)
+        words = text.split(" ") if plain else _NEXT_WORD.split(text)
         new = [w for w in set(words) if w not in self._known]
         if len(self._known) + len(new) > _CACHED_WORDS:
             self._known, new = {}, list(set(words))
-        self._known.update(zip(new, self._align(new)))
+        if new:
+            self._known.update(zip(new, self._align(new)))
         found = [self._known[w] for w in words]
         for word in new:
             if len(word) > _LONGEST_CACHED or len(new) > _CACHED_WORDS:
                 del self._known[word]
         if None in found:
             return None
-        pairs = np.frombuffer(b"".join([f[1] for f in found]), np.uint64)
-        return ";".join([f[0] for f in found]), pairs, sum([f[2] for f in found]), sum([f[3] for f in found])
-
-    def _align(self, words: list[str]) -> Iterator[tuple | None]:
-        a_side = self._a.encode_batch([" " + w for w in words], add_special_tokens=False)
-        b_side = self._b.encode(words, num_threads=1)
-        for word, a, b in zip(words, a_side, b_side):
-            yield self._one(f" {word}".encode("utf-8", "replace"), a.ids, b)
-
-    def _one(self, data: bytes, a: list[int], b: list[int]) -> tuple | None:
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
-            return None
-        texts, pairs, i, j = [], [], 0, 0
-        while i < len(a):
-            first_a, first_b, ahead = i, j, len(a_bytes[i]) - len(b_bytes[j])
-            i, j = i + 1, j + 1
-            while ahead:
-                if ahead < 0:
-                    ahead, i = ahead + len(a_bytes[i]), i + 1
-                else:
-                    ahead, j = ahead - len(b_bytes[j]), j + 1
-            own, other = a[first_a:i], b[first_b:j]
-            texts.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            pairs += [self._first_pair[x] + y for x in own for y in other]
-        return ";".join(texts), np.array(pairs, np.uint64).tobytes(), len(a), len(b)
+        texts, pairs, n_a, n_b = zip(*found)
+        return ";".join(texts), np.frombuffer(b"".join(pairs), np.uint64), sum(n_a), sum(n_b)
+
+    def _align(self, words: list[str]) -> list[tuple | None]:
+        """(groups, pairs, tokens of A, tokens of B) of each word; all words are aligned as one text."""
+        text = " ".join(words)
+        data = f" {text}".encode("utf-8", "replace")
+        a, b = self._a.encode_ordinary(f" {text}"), self._b.encode(text)
+        if b"".join([self._a_bytes[i] for i in a]) != data or b"".join([self._b_bytes[i] for i in b]) != data:
+            # Words that the tokens don't spell are found one by one.
+            return [None] if len(words) == 1 else [self._align([w])[0] for w in words]
+        a, b = np.array(a), np.array(b)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(ends, a_ends), np.searchsorted(ends, b_ends)
+        in_a, in_b = np.bincount(a_group), np.bincount(b_group)
+        last_a, last_b = np.cumsum(in_a) - 1, np.cumsum(in_b) - 1
+
+        # Each token of A meets all of B in its group.
+        partners = in_b[a_group]
+        upto = np.cumsum(partners)
+        place = np.arange(upto[-1]) - np.repeat(upto - partners, partners) + np.repeat((last_b - in_b + 1)[a_group], partners)
+        pairs = np.repeat(self._first_pair[a], partners) + b[place].astype(np.uint64)
+
+        # The last group of each word, and what follows each id in the text of all groups.
+        sizes = np.array([len(w) + 1 for w in words] if len(data) == len(text) + 1 else
+                         [len(w.encode("utf-8", "replace")) + 1 for w in words])
+        of_word = np.searchsorted(ends, np.cumsum(sizes))
+        out = np.full((len(a) + len(b), 2), ",", object)
+        at_a = np.arange(len(a)) + (np.cumsum(in_b) - in_b)[a_group]
+        at_b = np.arange(len(b)) + np.cumsum(in_a)[b_group]
+        out[at_a, 0], out[at_b, 0] = self._names[a], self._names[b]
+        out[at_a[last_a], 1], out[at_b[last_b], 1] = "|", ";"
+        out[at_b[last_b[of_word]], 1] = "\n"
+        texts = "".join(out.ravel().tolist()).split("\n")
+
+        cuts = (8 * upto[last_a[of_word]]).tolist()
+        held = pairs.tobytes()
+        n_a, n_b = (np.diff(last[of_word], prepend=-1).tolist() for last in (last_a, last_b))
+        return [(t, held[i:j], x, y) for t, i, j, x, y in zip(texts, [0, *cuts], cuts, n_a, n_b)]
 
 
 def byte_level_characters() -> dict[int, str]:
