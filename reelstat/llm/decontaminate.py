@@ -1,7 +1,8 @@
 """Benchmark passages in documents, found by spaced seeds.
 
-A seed is the hash of the words at some positions of a 12-word window; the mask
-leaves out the others, so a passage is still found if words there were replaced.
+A seed is the hash of five words in a window of six; the mask leaves one out, so a
+passage is still found if that word was replaced. If at most a fifth of 12 words or
+more was replaced, wherever that is, some window has at most one of them.
 Seeds of the documents are joined to those of the benchmark. Around each hit, the
 document and the benchmark text are then compared word by word, which decides
 how far the overlap goes and whether it counts.
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.hashing import mix, word_hashes
 
 #: 1: the word counts, 0: any word may stand there.
-MASKS = ("111010010111", "110110101011", "101101110101")
+MASKS = ("101111", "110111", "111011", "111101", "111110")
 SPAN = len(MASKS[0])
 # Bits of the sieve (2 MB), in blocks of the size that Spark's bitmap functions use.
 SIEVE_BITS, BLOCK_BITS = 1 << 24, 1 << 15
@@ -39,10 +40,11 @@ def words(text: str | None) -> np.ndarray:
 
 
 def seeds(hashes: np.ndarray) -> np.ndarray:
-    """One row of seeds per mask, for each window of 12 words; none for a shorter text."""
+    """One row of seeds per mask, for each window of six words; none for a shorter text."""
     n = max(0, len(hashes) - SPAN + 1)
     parts = [hashes[i : i + n] * f for i, f in enumerate(_FACTORS)]
-    return np.stack([mix(sum(p for p, c in zip(parts, m) if c == "1") + np.uint64(k)) for k, m in enumerate(MASKS)])
+    every = sum(parts)
+    return np.stack([mix(every - sum(p for p, c in zip(parts, m) if c == "0") + np.uint64(k)) for k, m in enumerate(MASKS)])
 
 
 def _seed_rows(df: DataFrame, key: str, sieve: np.ndarray | None = None) -> DataFrame:
@@ -92,11 +94,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                    for df, key in ((docs, "doc_id"), (benchmark, "item_id")))
     known = _seed_rows(items, "item_id")
     hits = _seed_rows(docs, "doc_id", _sieve(known))
-    placed = hits.join(known.withColumnRenamed("at", "item_at"), "seed").select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    placed = hits.join(known.withColumnRenamed("at", "item_at"), "seed").groupBy("doc_id", "item_id").agg(
+        F.collect_set(F.col("at") - F.col("item_at")).alias("shifts"))
     items = items.select("item_id", F.col("text").alias("item"))
     by_doc = placed.join(items, "item_id").groupBy("doc_id").agg(
-        F.collect_list(F.struct("item_id", "shift", "item")).alias("placed"))
+        F.collect_list(F.struct("item_id", "shifts", "item")).alias("placed"))
     return docs.join(by_doc, "doc_id").select("doc_id", "text", "placed").mapInArrow(
         _verify, "doc_id long, item_id long, doc_start int, item_start int, words int, same_words int").distinct()
 
@@ -109,7 +111,8 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_id, text, placed in zip(*(c.to_pylist() for c in batch.columns)):
             own = words(text)
             for p in placed:
-                found += [(doc_id, p["item_id"], *o) for o in shared_passages(own, words(p["item"]), p["shift"])]
+                item = words(p["item"])
+                found += [(doc_id, p["item_id"], *o) for shift in p["shifts"] for o in shared_passages(own, item, shift)]
         yield pa.RecordBatch.from_pylist([dict(zip(schema.names, f)) for f in found], schema=schema)
 
 

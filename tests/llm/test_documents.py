@@ -296,3 +296,19 @@ def test_near_copies_of_a_toxic_text_teach_no_ordinary_words():
     toxic = [f"{invented(40, i)} zorgle {invented(40, -i)}" for i in range(1, 60)]
     found = toxicity.distinctive(toxicity.without_near_copies(toxic + copies), [invented(80, i) for i in range(200, 500)])
     assert found == [" zorgle "]
+
+
+def test_passages_are_found_wherever_a_fifth_of_their_words_was_replaced(spark):
+    rng = random.Random(5)
+    items, docs = [], []
+    for i in range(400):
+        size = 12 + i % 19
+        item = invented(size, i, words=90_000).split()
+        edited = item.copy()
+        for at in rng.sample(range(1, size - 1), size // 5):
+            edited[at] = f"other{i}x{at}"
+        items.append((i, " ".join(item)))
+        docs.append((i, f"{invented(9, i + 500)} {' '.join(edited)} {invented(9, i + 900)}"))
+    found = decontaminate.overlaps(frame(spark, docs), spark.createDataFrame(items, "item_id long, text string"))
+    whole = {r.doc_id for r in found.collect() if r.doc_id == r.item_id and r.words >= 12 + r.doc_id % 19}
+    assert whole == set(range(400))
