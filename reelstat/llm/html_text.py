@@ -41,19 +41,20 @@ IMPLIED = {
     "option": ({"option"}, {"select"}),
 }
 _CELLS = {"td", "th"}
-# Elements nested deeper than this become siblings, so that no page is too deep to walk.
+# Visible elements nested deeper than this become siblings, so that no page is too deep to walk.
 DEEPEST = 200
-# Cells are padded to their column's width up to this one.
-WIDEST = 40
+# The most columns or rows that a cell may span, as browsers have it.
+WIDEST_SPAN, LONGEST_SPAN = 1000, 65534
 
 
 @dataclass
 class Element:
-    """An element of a page; ``children`` are elements and strings."""
+    """An element of a page; ``children`` are elements and strings, ``shown`` covers what it lies in."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    shown: bool = True
 
 
 def parse(page: str) -> Element:
@@ -92,12 +93,13 @@ def parse(page: str) -> Element:
         if tag in BLOCKS:
             close({"p"}, _CELLS | {"table", "li", "div", "section", "article", "blockquote"})
         element = Element(tag, _attributes(match[3]) if match[3] else {})
+        element.shown = stack[-1].shown and _visible(element)
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}\\b[^>]*>|\\Z", re.I).search(page, at)
             element.children.append(html.unescape(page[at : end.start()]))
             at = end.end()
-        elif tag not in VOID and len(stack) < DEEPEST:
+        elif tag not in VOID and (len(stack) < DEEPEST or not element.shown):
             stack.append(element)
     add_text(page[at:])
     return root
@@ -137,7 +139,7 @@ def _lines(element: Element, pre: bool = False) -> list[str]:
             if isinstance(child, str):
                 run.append(child if pre else child.replace("\n", " "))
                 continue
-            if not _visible(child):
+            if not child.shown:
                 continue
             tag = child.tag
             if tag == "br":
@@ -165,29 +167,63 @@ def _marked(lines: list[str], mark: str) -> list[str]:
     return [(mark if not i else " " * len(mark)) + line for i, line in enumerate(lines)]
 
 
+def _span(cell: Element, name: str, most: int) -> int:
+    number = re.match(r"\s*\+?([0-9]+)", cell.attributes.get(name, ""))
+    return min(most, max(1, int(number[1][:9]))) if number else 1
+
+
 def _table(table: Element) -> list[str]:
-    """A table's caption and its rows, each cell padded to the width of its column."""
+    """A table's caption and its rows, each cell padded to the width of the columns that it spans."""
     out: list[str] = []
-    rows: list[list[str]] = []
+    # Per row: first column, columns spanned and text of each cell.
+    rows: list[list[tuple[int, int, str]]] = []
+    # For each column, how many further rows a cell from above takes up.
+    taken: dict[int, int] = {}
+
+    def add_row(row: Element) -> None:
+        cells = [c for c in row.children if isinstance(c, Element) and c.shown]
+        stray = Element("td", {}, [c for c in row.children if isinstance(c, str)])
+        placed, at, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+        for cell in [*cells, *([stray] if any(s.strip() for s in stray.children) else [])]:
+            while at in taken:
+                at += 1
+            text = " ".join(" ".join(_lines(Element("td", {}, [cell] if cell.tag not in _CELLS else cell.children))).split())
+            wide, high = _span(cell, "colspan", WIDEST_SPAN), _span(cell, "rowspan", LONGEST_SPAN)
+            placed.append((at, wide, text))
+            below |= {c: high - 1 for c in range(at, at + wide) if high > 1}
+            at += wide
+        taken.clear()
+        taken.update(below)
+        rows.append(placed)
 
     def walk(node: Element) -> None:
         for child in node.children:
             if isinstance(child, str):
                 out.extend([" ".join(child.split())] if child.strip() else [])
-            elif _visible(child):
+            elif child.shown:
                 if child.tag == "tr":
-                    cells = [c for c in child.children if isinstance(c, Element) and _visible(c)]
-                    stray = Element("td", {}, [c for c in child.children if isinstance(c, str)])
-                    rows.append([" ".join(" ".join(_lines(Element("td", {}, [c] if c.tag not in _CELLS else c.children))).split())
-                                 for c in [*cells, *([stray] if any(s.strip() for s in stray.children) else [])]])
+                    add_row(child)
                 elif child.tag in ("thead", "tbody", "tfoot"):
+                    taken.clear()
                     walk(child)
+                    taken.clear()
                 else:
                     out.extend(line for line in _lines(Element("td", {}, [child])) if line)
 
     walk(table)
-    widths = [min(WIDEST, max(len(row[i]) for row in rows if i < len(row))) for i in range(max(map(len, rows), default=0))]
-    return out + [line for row in rows if (line := "  ".join(c.ljust(w) for c, w in zip(row, widths)).rstrip())]
+    # Where each column begins: after every cell that ends before it, and two blanks.
+    ends: dict[int, list[tuple[int, int]]] = {}
+    for at, wide, text in {c for row in rows for c in row}:
+        ends.setdefault(at + wide, []).append((at, len(text) + 2 if text else 0))
+    starts = [0]
+    for column in range(1, max(ends, default=0) + 1):
+        starts.append(max([starts[-1], *(starts[at] + size for at, size in ends.get(column, ()))]))
+    for row in rows:
+        line = ""
+        for at, _, text in row:
+            line = line.ljust(starts[at]) + text if text else line
+        out.extend([line] if line else [])
+    return out
 
 
 def visible_text(page: str | None) -> str:
