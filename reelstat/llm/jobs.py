@@ -49,10 +49,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Model:
-    """A quality model from the positive labels outside fold 0 of 5; all documents serve as unlabelled ones."""
+    """A quality model from the positive labels outside fold 0 of 5; all labelled ones there, their labels
+    unseen, stand for documents at large."""
     known = labels.where(_fold(5) != 0)
     prior = known.agg(F.avg("quality")).first()[0]
-    return quality.fit(docs, known.where("quality = 1"), 0.5 if prior is None else prior)
+    return quality.fit(docs, known.where("quality = 1"), known, 0.5 if prior is None else prior)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

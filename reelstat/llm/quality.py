@@ -13,10 +13,12 @@ repeats itself, so any length and language will do.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,17 +66,19 @@ def _sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Model:
+def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, scale: tuple[np.ndarray, np.ndarray] | None = None,
+          seed: int = 0) -> Model:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam.
 
-    Without examples of either kind, the model gives every document the prior.
+    ``scale`` is the mean and spread of each feature, by default those of the unlabelled examples. Without examples of either kind, the model gives every document the prior.
     """
     rng = np.random.default_rng(seed)
     width = 256 + _SHAPE
     mean, spread = np.zeros(width), np.ones(width)
     steps = STEPS if len(good) and len(unlabelled) else 0
     if steps:
-        mean, spread = unlabelled.mean(0), unlabelled.std(0) + 1e-3
+        mean, spread = scale or (unlabelled.mean(0), unlabelled.std(0))
+        spread = spread + 1e-3
         good, unlabelled = (good - mean) / spread, (unlabelled - mean) / spread
     p = min(max(prior, 1e-3), 1 - 1e-3)
     params = [rng.normal(0, width**-0.5, (width, HIDDEN)), np.zeros(HIDDEN), np.array(np.log(p / (1 - p)))]
@@ -97,11 +101,30 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0)
     return Model(mean, spread, params[0], params[1], float(params[2]))
 
 
-def fit(docs: DataFrame, trusted: DataFrame, prior: float, sample: int = SAMPLE) -> Model:
+def feature_scale(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and spread of each feature over all documents (text)."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, 256 + _SHAPE))
+        for batch in batches:
+            for text in batch.column(0):
+                x = features(text.as_py())
+                sums += (np.ones(len(x)), x, x.astype(float) ** 2)
+        yield pa.RecordBatch.from_arrays([pa.array(range(sums.shape[1])), *map(pa.array, sums)], ["at", "n", "x", "xx"])
+
+    totals = docs.select("text").mapInArrow(add, "at long, n double, x double, xx double").groupBy("at").agg(
+        F.sum("n"), F.sum("x"), F.sum("xx")).orderBy("at").collect()  # one row per feature
+    n, x, xx = np.array(totals, float).reshape(-1, 4).T[1:]
+    mean = x / np.maximum(n, 1)
+    return mean, np.sqrt(np.maximum(xx / np.maximum(n, 1) - mean**2, 0))
+
+
+def fit(docs: DataFrame, trusted: DataFrame, mixed: DataFrame, prior: float, sample: int = SAMPLE) -> Model:
     """A model from documents (doc_id, text), of which ``trusted`` (doc_id) are known to be good.
 
-    At most ``sample`` trusted documents and as many of all documents are used, picked by a hash of
-    their id; only their features reach the driver.
+    ``mixed`` (doc_id) are as good and bad as documents at large; nothing else about them is used.
+    At most ``sample`` of either are taken, picked by a hash of their id, and only their features reach
+    the driver. The features' means and spreads come from all documents.
     """
     describe = F.pandas_udf(lambda texts: texts.map(lambda t: features(t).tolist()), T.ArrayType(T.FloatType()))
 
@@ -109,7 +132,8 @@ def fit(docs: DataFrame, trusted: DataFrame, prior: float, sample: int = SAMPLE)
         picked = bounded_sample(docs, ids, sample).select(describe("text").alias("x")).toPandas()
         return np.array(picked["x"].tolist(), np.float64).reshape(-1, 256 + _SHAPE)
 
-    return train(rows(trusted), rows(docs), prior)
+    good, others = rows(trusted), rows(mixed)
+    return train(good, others, prior, feature_scale(docs) if len(good) and len(others) else None)
 
 
 def score_column(model: Model, text: str = "text") -> Column:
