@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstat.plans import refresh
+from reelstat.plans import export, history, refresh
 from reelstat.plans.ingest import ingest_catalogue, quarantine_lines
+from reelstat.schemas import TSV_FILES
 from reelstat.session import new_run_dir
 from reelstat.sources import tsv
-from reelstat.sources.tables import read_table
+from reelstat.sources.tables import STORED_ORDER, read_table
 from reelstat.sources.text_files import split_text
 
 
@@ -209,3 +210,27 @@ def refresh_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = split_text(read_table(spark, folder, "delivery_text"))
     return refresh.refresh_catalogue(folder, lines, new_run_dir(spark, "refreshed-catalogue"))
+
+
+def export_catalogue_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the four typed tables as delivery files; written and rejected rows per file.
+
+    The files go to a new folder under the cluster's shared checkpoint folder.
+    """
+    return export.export_catalogue(spark, folder, new_run_dir(spark, "exported-catalogue"))
+
+
+def catalogue_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which state of each catalogue row held from which version to which.
+
+    Version 0 is the typed tables, 1 the delivery ``tsv_lines``, 2 the follow-up ``delivery_text``. What
+    they say and the history tables go to new folders under the cluster's shared checkpoint folder.
+    """
+    said, out = new_run_dir(spark, "catalogue-versions"), new_run_dir(spark, "catalogue-history")
+    follow_up = split_text(read_table(spark, folder, "delivery_text"))
+    for spec in TSV_FILES.values():
+        stored = read_table(spark, folder, spec.table, stored_order=True)
+        history.add_version(stored, spec, 0, STORED_ORDER, said)
+        history.add_version(tsv.load_file(_lines(spark, folder), spec.file), spec, 1, ("line_no",), said)
+        history.add_version(tsv.load_file(follow_up, spec.file, keep=("line_no", "place")), spec, 2, ("line_no", "place"), said)
+    return history.write_histories(spark, said, out)
