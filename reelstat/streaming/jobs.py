@@ -11,6 +11,7 @@ from reelstat.session import new_run_dir
 from reelstat.sources.tables import table_path
 from reelstat.streaming.genre_stats import current_genre_stats, start_genre_stats_stream
 from reelstat.streaming.ingest import start_ingest_stream
+from reelstat.streaming.sessions import current_sessions, start_session_stream
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
@@ -59,3 +60,27 @@ def ingest_catalogue_stream(spark: SparkSession, folder: str, run_dir: str | Non
     lines = stream_table(spark, table_path(folder, "tsv_lines"), files_per_batch)
     start_ingest_stream(lines, out_dir, checkpoint).awaitTermination()
     return ingest_counts(spark, out_dir)
+
+
+def user_sessions_streaming(spark: SparkSession, folder: str, run_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Stream the events into sessions per user, late events included, and return the sessions.
+
+    ``run_dir`` works as in ``genre_runtime_stats_streaming``.
+    """
+    run_dir = run_dir or new_run_dir(spark, "session-stream")
+    out_dir, checkpoint = os.path.join(run_dir, "out"), os.path.join(run_dir, "checkpoint")
+    events = stream_table(spark, table_path(folder, "events"), files_per_batch)
+    start_session_stream(events, out_dir, checkpoint).awaitTermination()
+    return current_sessions(spark, out_dir)
+
+
+USER_SESSIONS_SQL = """
+WITH known AS (SELECT DISTINCT event_id, user_id, ts FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+marked AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= INTERVAL 30 MINUTE, true) AS opens FROM known),
+numbered AS (
+  SELECT *, sum(opens::INT) OVER (PARTITION BY user_id ORDER BY ts) AS session FROM marked)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(DISTINCT event_id) AS event_count
+FROM numbered GROUP BY user_id, session
+"""

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import datetime, timedelta
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from reelstat.plans import catalogue
 from reelstat.plans.ingest import ingest_catalogue, read_ingested
 from reelstat.sources.tables import read_table
-from reelstat.streaming.jobs import genre_runtime_stats_streaming, ingest_catalogue_stream
+from reelstat.streaming import sessions
+from reelstat.streaming.jobs import USER_SESSIONS_SQL, genre_runtime_stats_streaming, ingest_catalogue_stream, user_sessions_streaming
 from tests.conftest import canon
 
 
@@ -74,3 +79,43 @@ def test_ingest_stream_goes_on_after_a_crash_and_equals_batch_ingest(spark, sf00
         streamed = [tuple(r) for r in read_ingested(spark, out, table).collect()]
         batch = [tuple(r) for r in read_ingested(spark, batch_out, table).collect()]
         assert canon(streamed) == canon(batch), table
+
+
+def _sessions_by_sql(path):
+    con = duckdb.connect()
+    con.sql(f"CREATE VIEW events AS SELECT * FROM read_parquet('{path}')")
+    return con.sql(USER_SESSIONS_SQL).fetchall()
+
+
+def test_session_stream_goes_on_after_a_crash(spark, sf001, scratch):
+    # The parts are drawn by hash, so most events of a batch are late ones.
+    got, _ = _run_with_a_crash(spark, user_sessions_streaming, read_table(spark, sf001, "events"), "events", scratch)
+    assert canon(got) == canon(_sessions_by_sql(os.path.join(sf001, "events.parquet")))
+
+
+def test_sessions_with_repeated_events(spark, odd_dir):
+    got = [tuple(r) for r in user_sessions_streaming(spark, odd_dir).collect()]
+    assert canon(got) == canon(_sessions_by_sql(os.path.join(odd_dir, "events.parquet")))
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
+def test_late_events_join_and_move_sessions(spark, scratch, zone):
+    rng, start = random.Random(5), datetime(2024, 3, 31)  # clocks in Berlin skip an hour on this day
+    rows = [(rng.randrange(90), rng.choice([1, 1, 2, None]), start + timedelta(seconds=rng.randrange(0, 30000, 300)))
+            for _ in range(120)] + [(5, 1, None), (7, 3, datetime(1969, 12, 31, 23, 59, 59, 999999)), (8, 3, datetime(1970, 1, 1))]
+    table = spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp_ntz")
+    table.coalesce(1).write.parquet(os.path.join(scratch, "all"))
+    before, out = spark.conf.get("spark.sql.session.timeZone"), os.path.join(scratch, "out")
+    write = sessions._write_batch(out, 1800)
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for k in range(0, len(rows), 25):
+            batch = spark.createDataFrame(rows[k : k + 25], table.schema)
+            write(batch, k // 25)
+            if k in (0, 50):
+                write(batch, k // 25)  # replayed
+        write(batch.limit(0), k // 25 + 1)
+        got = [tuple(r) for r in sessions.current_sessions(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert canon(got) == canon(_sessions_by_sql(os.path.join(scratch, "all", "*.parquet")))
