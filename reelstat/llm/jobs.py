@@ -124,6 +124,10 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.split("record_id", ":")[2].try_cast("long").alias("page_id"), F.col("type").alias("record_type"),
         F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.sha2("payload", 256)).alias("payload_digest"))
+    # Both sides of the join below come from these few columns, so the archive is read once.
+    listing = new_run_dir(spark, "warc-listing")
+    records.write.parquet(listing)
+    records = spark.read.parquet(listing)
     held = records.where((F.col("record_type") == "response") & (F.col("payload_bytes") >= warc.SHORTEST_SHARED))
     held = held.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.max("payload_bytes").alias("full"))
     revisit = F.col("record_type") == "revisit"

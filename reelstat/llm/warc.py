@@ -11,7 +11,8 @@ the content's digest and no content.
 
 from __future__ import annotations
 
-import zlib
+import gzip
+import io
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -88,26 +89,26 @@ _DDL = ("record_id string, type string, url string, digest string, origin string
 
 
 def _parse(content: bytes) -> Iterator[tuple]:
-    """The records of one archive file, plain or compressed in one or more parts."""
-    data = bytearray()
-    while content[:2] == b"\x1f\x8b":
-        part = zlib.decompressobj(31)
-        data += part.decompress(content)
-        content = part.unused_data
-    data = bytes(data or content)
-    at = data.find(b"WARC/")
-    while at >= 0:
-        start = data.index(b"\r\n\r\n", at) + 4
-        lines = data[at:start].decode("utf-8", "replace").split("\r\n")[1:]
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
-        end = start + int(fields["content-length"])
+    """The records of one archive file, plain or compressed in one or more parts, read one by one."""
+    packed = content[:2] == b"\x1f\x8b"
+    stream = gzip.GzipFile(fileobj=io.BytesIO(content)) if packed else io.BytesIO(content)
+    while line := stream.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # blank lines between records
+        fields = {}
+        while line := stream.readline().strip():
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            fields[name.strip().lower()] = value.strip()
+        size = int(fields["content-length"])
+        block = stream.read(size)
+        if len(block) < size:
+            raise EOFError("the archive file ends within a record")
         record_id = fields.get("warc-record-id", "").strip("<>")
         segment, total = fields.get("warc-segment-number"), fields.get("warc-segment-total-length")
         yield (record_id, fields.get("warc-type"), fields.get("warc-target-uri"),
                fields.get("warc-payload-digest", "").rpartition(":")[2] or None,
                fields.get("warc-segment-origin-id", "").strip("<>") or record_id,
-               int(segment) if segment else None, int(total) if total else None, data[start:end])
-        at = data.find(b"WARC/", end)
+               int(segment) if segment else None, int(total) if total else None, block)
 
 
 def payload(block: bytes) -> bytes:
@@ -130,7 +131,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     Columns: record_id, type, url, digest (of the payload, as recorded), payload, and complete. A
     record is complete if its segments are numbered 1 to n and have the stated total length; the
-    payload of others is null. Only segmented records are shuffled.
+    payload of others is null. Only segmented records are shuffled. A file that ends within a record
+    fails the job, so no record is lost unnoticed.
     """
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,16 +151,16 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     first = F.sort_array(F.collect_list(F.struct("segment", "record_id", "type", "url", "digest", "total", "block")))
     joined = records.where("segment is not null").groupBy("origin").agg(first.alias("parts"))
     head, last = F.col("parts")[0], F.element_at("parts", -1)
-    block = F.aggregate("parts", F.lit(b""), lambda done, p: F.concat(done, p["block"]))
+    length = F.aggregate("parts", F.lit(0).cast("long"), lambda done, p: done + F.octet_length(p["block"]))
     whole = (F.transform("parts", lambda p: p["segment"]) == F.sequence(F.lit(1), F.size("parts"))) & (
-        F.octet_length(block) == last["total"])
-    joined = joined.select(*[head[c].alias(c) for c in ("record_id", "type", "url", "digest")], block.alias("block"),
+        length == last["total"])
+    joined = joined.select(*[head[c].alias(c) for c in ("record_id", "type", "url", "digest")], F.col("parts.block").alias("blocks"),
                            F.coalesce(whole, F.lit(False)).alias("complete"))
-    single = records.where("segment is null").select(*joined.columns[:-1], F.lit(True).alias("complete"))
+    single = records.where("segment is null").select(*joined.columns[:4], F.array("block"), F.lit(True))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [payload(b.as_py()) if ok.as_py() else None for b, ok in zip(batch.column(4), batch.column(5))]
+            found = [payload(b"".join(b.as_py())) if ok.as_py() else None for b, ok in zip(batch.column(4), batch.column(5))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(found, pa.binary()), batch.column(5)],
                                              [*batch.schema.names[:4], "payload", "complete"])
 
