@@ -88,6 +88,8 @@ class PairedTokenizer:
         if len(self._known) + len(new) > _CACHED_WORDS:
             self._known, new = {}, list(set(words))
         if new:
+            # White space at the end of the text must not run into another word.
+            new.sort(key=lambda w: w[-1:].isspace())
             self._known.update(zip(new, self._align(new)))
         found = [self._known[w] for w in words]
         for word in new:

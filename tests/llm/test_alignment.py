@@ -65,6 +65,12 @@ def test_alignment_matches_plain_count(spark, paths):
     assert Counter(map(tuple, found.collect())) == expected(rows, paths)
 
 
+def test_white_space_at_the_end_stays_there(spark, paths):
+    rows = [(i, f"word{i}  \n'S{i}  \t{i}  two{i}{end}") for i, end in enumerate([" ", "  ", "\n", "\n \n", "\t"] * 6)]
+    found = alignment.aligned_documents(frame(spark, rows), *paths)
+    assert Counter(map(tuple, found.collect())) == expected(rows, paths)
+
+
 def test_many_runs_are_merged_in_several_steps(spark, paths, monkeypatch):
     monkeypatch.setattr(alignment, "FAN_IN", 4)
     rows = [(i, invented(30, i % 9)) for i in range(96)]
