@@ -58,3 +58,28 @@ def test_history_of_a_catalogue(spark, request, tables):
         versions = [{r[0]: tuple(r) for r in reversed(df.collect())} for df in (stored, lines, late)]
         expected += [(spec.table, key, start, end) for key, _, start, end in _periods(versions)]
     assert canon(map(tuple, delivery_jobs.catalogue_history(spark, folder).collect())) == canon(expected)
+
+
+@pytest.mark.parametrize("partitions", [("8", "8"), ("8", "5")])
+def test_a_history_moves_no_rows_between_equal_buckets(spark, scratch, capsys, partitions):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for version, number in enumerate(partitions):
+        rows = [(f"tt{i}", [f"nm{i % 7 * version}"], None, 1) for i in range(300)]
+        df = spark.createDataFrame(rows, "tconst string, directors array<string>, writers array<string>, at int")
+        spark.conf.set("spark.sql.shuffle.partitions", number)
+        try:
+            history.add_version(df, CREW, version, ("at",), scratch)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    with history.versions(spark, scratch, CREW) as said:
+        found = history.history(said, CREW)
+        found.explain()
+        assert ("Exchange" in capsys.readouterr().out) == (len(set(partitions)) > 1)
+        assert found.count() == 300 + sum(i % 7 > 0 for i in range(300))
+
+
+def test_history_of_nothing(spark, scratch):
+    df = spark.createDataFrame([], "tconst string, directors array<string>, writers array<string>, at int")
+    history.add_version(df, CREW, 0, ("at",), scratch)
+    with history.versions(spark, scratch, CREW) as said:
+        assert history.history(said, CREW).collect() == []
