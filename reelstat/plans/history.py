@@ -61,12 +61,14 @@ def versions(spark: SparkSession, path: str, spec: TsvFile) -> Iterator[DataFram
     folder, name = os.path.join(path, spec.table), _new_name(spec)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in spec.schema) + ", version int"
     said = spark.read.schema(f"{columns}, buckets int").parquet(folder)
-    buckets = [row.buckets for row in said.select("buckets").distinct().collect()]
-    if len(buckets) != 1:
+    # The number of buckets is part of each file's path, so one row tells it, and no file is read to see if others differ.
+    kept = said.select("buckets")
+    some = kept.first()
+    if some is None or kept.where(F.col("buckets") != some.buckets).first():
         yield said
         return
     spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (version) CLUSTERED BY ({spec.columns[0]}) "
-              f"INTO {buckets[0]} BUCKETS LOCATION :path", {"path": os.path.join(folder, f"buckets={buckets[0]}")})
+              f"INTO {some.buckets} BUCKETS LOCATION :path", {"path": os.path.join(folder, f"buckets={some.buckets}")})
     try:
         spark.catalog.recoverPartitions(name)
         yield spark.table(name)

@@ -78,6 +78,28 @@ def test_a_history_moves_no_rows_between_equal_buckets(spark, scratch, capsys, p
         assert found.count() == 300 + sum(i % 7 > 0 for i in range(300))
 
 
+@pytest.mark.parametrize("buckets", [("8", "8"), ("8", "5")])
+def test_opening_the_versions_does_not_read_them_all(spark, scratch, buckets):
+    context, before = spark.sparkContext, spark.conf.get("spark.sql.shuffle.partitions")
+    rows = [(f"tt{i}", [], None, 1) for i in range(300)]
+    for version, number in enumerate(buckets):
+        spark.conf.set("spark.sql.shuffle.partitions", number)
+        try:
+            history.add_version(spark.createDataFrame(rows, "tconst string, directors array<string>, writers array<string>, at int"),
+                                CREW, version, ("at",), scratch)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+    context.setJobGroup(scratch, "opening the versions")
+    try:
+        with history.versions(spark, scratch, CREW) as said:
+            tracker = context.statusTracker()
+            stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds]
+            assert {stage.numTasks for stage in stages} == {1}  # not a task for every few files
+            assert said.count() == 600
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_history_of_nothing(spark, scratch):
     df = spark.createDataFrame([], "tconst string, directors array<string>, writers array<string>, at int")
     history.add_version(df, CREW, 0, ("at",), scratch)
