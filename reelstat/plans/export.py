export_catalogue_tsv: make and check each table's lines once

Symptom: Every table is read and turned into checked lines four times: to find the sort's ranges, to sort, to set rows aside and to count.
Evidence: Over 0.01 GB, 2,155,360 rows were read for tables of 539,000 rows, and 1532 task seconds a GB went mostly into making the same lines again.
Fix: A table's lines are made once, kept on the executors' disks until the table is written, and counted there.
Effect: at 1 GB of input CPU 1840 -> 934 s, shuffle 2.45 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 9.12 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9178 -> 3951 s, shuffle 14.62 -> 14.62 GB, spill 0.00 -> 0.00 GB, read 22.86 -> 54.50 GB, longest task 35 -> 40 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1959 -> 930 s, shuffle 2.42 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 9.01 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField
@@ -43,13 +44,22 @@ def export_catalogue(spark: SparkSession, folder: str, out_dir: str) -> DataFram
     Each file is a folder of that name below ``out_dir`` (``title.basics.tsv/part-...txt``), whose text
     files hold the rows in stored order. Rows that no line can hold go unchanged to
     ``quarantine/<table>.parquet``. Columns: file, written_rows, rejected_rows; an empty table has zeros.
+
+    Making and checking the lines is most of the work, and sorting alone goes over them twice. So a
+    table's lines are made once and kept on the executors' disks, next to the sort's own files, until
+    the table is written.
     """
     counts = []
     for spec in TSV_FILES.values():
-        lines = with_lines(read_table(spark, folder, spec.table, stored_order=True), spec)
-        lines.where("exact").orderBy(*STORED_ORDER).select("line").write.text(os.path.join(out_dir, spec.file))
-        lines.where("not exact").select(*spec.columns).write.parquet(
-            os.path.join(out_dir, "quarantine", f"{spec.table}.parquet"))
-        counts.append(lines.agg(F.count_if("exact").alias("written_rows"), F.count_if(~F.col("exact")).alias("rejected_rows")
-                                ).select(F.lit(spec.file).alias("file"), "written_rows", "rejected_rows"))
-    return counts[0].union(counts[1]).union(counts[2]).union(counts[3])
+        lines = with_lines(read_table(spark, folder, spec.table, stored_order=True), spec).select(
+            *STORED_ORDER, "line", F.when(~F.col("exact"), F.struct(*spec.columns)).alias("rejected"))
+        lines.persist(StorageLevel.DISK_ONLY)
+        try:
+            lines.where("rejected is null").orderBy(*STORED_ORDER).select("line").write.text(os.path.join(out_dir, spec.file))
+            lines.where("rejected is not null").select("rejected.*").write.parquet(
+                os.path.join(out_dir, "quarantine", f"{spec.table}.parquet"))
+            written, rejected = lines.agg(F.count_if(F.isnull("rejected")), F.count("rejected")).first()
+        finally:
+            lines.unpersist()
+        counts.append((spec.file, written, rejected))
+    return spark.createDataFrame(counts, "file string, written_rows bigint, rejected_rows bigint")

@@ -62,3 +62,11 @@ def test_export_of_rows_that_look_like_markup(spark, scratch):
         spark.createDataFrame(data[spec.table], ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spec.schema.fields)
                               ).write.parquet(os.path.join(scratch, f"{spec.table}.parquet"))
     _check(spark, scratch, os.path.join(scratch, "out"))
+
+
+def test_counts_of_an_export_need_no_table_again(spark, sf001, scratch):
+    kept = spark.sparkContext._jsc.getPersistentRDDs
+    before = kept().size()
+    counts = export_catalogue(spark, sf001, os.path.join(scratch, "out"))
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert kept().size() == before
